@@ -151,7 +151,7 @@ def _copies_per_piece(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
     hot_side = F.broadcast(hot) if hot.count() <= BROADCAST_ROW_LIMIT else hot
     lab = labels.select(F.col("id").alias("src"), "label").join(hot_side, "src", "left")
     piece = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)).alias("piece")
-    return lab.select("src", piece.cast("int").alias("piece"), "label")
+    return lab.select("src", piece, "label")
 
 
 def messages_min(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:

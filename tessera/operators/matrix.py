@@ -74,7 +74,7 @@ def matrix_multiply(m: DataFrame, n: DataFrame, piece_rows: int | None = None) -
     # ... and each M cell of that index is copied once per piece.
     a_p = (a.join(heavy_side, "k", "left")
            .select("i", "k", "a", F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
-                   .cast("int").alias("piece")))
+                   .alias("piece")))
     prod = a_p.join(b_p, ["k", "piece"]).select("i", "j", (F.col("a") * F.col("b")).alias("v"))
     return prod.groupBy("i", "j").agg(F.sum("v").alias("v"))
 

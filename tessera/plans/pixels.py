@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tessera.operators.histogram import (channel_histogram, column_histogram,
                                          merge_histograms, unpivot_channels)
 from tessera.operators.relational import (sort_rows, sort_within_files, top_n,
                                           top_n_per_group, union_all)
+from tessera.operators.tables import create_table_as, rewrite_table
 from tessera.session import HadoopFS, new_run_dir
 from tessera.sources import pixels as px
 from tessera.sources.tables import pixel_lines
@@ -139,14 +141,38 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): the latest delivery of that line.
 
     Latest is the greatest loaded_at; ties go to the greatest line in
-    binary order, NULL lowest.  ``max`` over a struct compares field by
-    field with NULL lowest, which is exactly that rule.
+    binary order, NULL lowest; remaining ties (copies that differ only in
+    captured_at) keep the greatest captured_at, NULL lowest.  ``max`` over
+    a struct compares field by field with NULL lowest, which is exactly
+    that rule, and it is computed as a partial aggregate per key.
     """
     best = F.max(F.struct("loaded_at", "line", "captured_at")).alias("best")
     return (lines.groupBy("file_name", "line_no").agg(best)
             .select("file_name", "line_no", "best.line", "best.captured_at", "best.loaded_at"))
 
 
+def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, location: str) -> DataFrame:
+    """Merge ``updates`` into table ``target`` keyed by (file_name, line_no).
+
+    A key's row is replaced only by a later delivery, so merging the same
+    rows again changes nothing.  The table is created on first use.
+    """
+    cols = ["file_name", "line_no", "line", "captured_at", "loaded_at"]
+    updates = updates.select(*cols)
+    if not spark.catalog.tableExists(target):
+        return create_table_as(spark, target, latest_deliveries(updates), location)
+    rewrite_table(spark, target, lambda t: latest_deliveries(t.select(*cols).unionByName(updates)),
+                  location + "__staged")
+    return spark.table(target)
+
+
+def pixel_latest_delivery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One current row per file line, upserted into a (fresh by default) table."""
+    name = target or f"pixel_latest_{uuid.uuid4().hex[:10]}"
+    location = new_run_dir(spark, name)
+    return upsert_latest(spark, name, pixel_lines(spark, data_dir), location)
+
+
 def pixel_histogram_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram counting each file line once, in its latest delivered form."""
     latest = latest_deliveries(pixel_lines(spark, data_dir).select(

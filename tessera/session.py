@@ -66,6 +66,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts: folders as they are, a single
+    file as a glob that matches exactly that file."""
+    if HadoopFS(spark).is_file(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 class HadoopFS:
     """Minimal Hadoop ``FileSystem`` access for folder checks and listings."""
 
@@ -81,6 +89,10 @@ class HadoopFS:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_file(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
     def list_dirs(self, path: str) -> list[str]:
         """Names of the sub-folders of ``path`` (empty if it does not exist)."""
         p, fs = self._fs(path)
