@@ -65,17 +65,38 @@ def pixel_channels(line: Column | str = "line") -> dict[str, Column]:
     return {"red": red, "green": green, "blue": blue}
 
 
+# Fast check of a whole pixel line: three signed integers of at most 18
+# digits (always inside the 64-bit range), blanks around each, and anything
+# after a third comma.  One bounded pattern per line, no nested repetition.
+_BLANK = r"[ \t\r]*"
+_SHORT_INT = r"[+-]?[0-9]{1,18}"
+_FIELD = _BLANK + _SHORT_INT + _BLANK
+FAST_PIXEL_PATTERN = rf"^{_FIELD},{_FIELD},{_FIELD}(?:,[\s\S]*)?\z"
+
+
 def is_valid_pixel(line: Column | str = "line") -> Column:
     """True when the line is not NULL and its first three fields are integers.
 
-    Extra fields are ignored and out-of-range intensities are kept.  The
-    result is never NULL, so it can be used directly in ``where``.
+    Extra fields are ignored and out-of-range intensities are kept.  Almost
+    every line is decided by one bounded pattern; only lines it rejects
+    (malformed ones, or fields with 19 or more digits) are checked field by
+    field, including the 64-bit range.  The result is never NULL.
+    """
+    ln = _col(line)
+    exact = ln.isNotNull()
+    for f in lenient_integers(ln, 3):
+        exact = exact & f.isNotNull()
+    fast = F.regexp_like(ln, F.lit(FAST_PIXEL_PATTERN))
+    return F.coalesce(fast, F.lit(False)) | F.coalesce(exact, F.lit(False))
+
+
+def valid_pixel_values(line: Column | str = "line") -> list[Column]:
+    """Fields 1..3 as BIGINT for a line already known to be valid.
+
+    On a valid line each field is a trimmed signed integer in range, so a
+    plain cast reads it; no pattern check is repeated.
     """
-    fields = lenient_integers(line, 3)
-    cond = _col(line).isNotNull()
-    for f in fields:
-        cond = cond & f.isNotNull()
-    return F.coalesce(cond, F.lit(False))
+    return [trim_blanks(f).try_cast("bigint") for f in leading_fields(line, 3)]
 
 
 def strip_trailing_empty_fields(line: Column | str) -> Column:

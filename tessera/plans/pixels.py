@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, IntegerType, StructField, StructType
 
 from tessera.functions.encoding import (comma_text, offset_decode, offset_encode,
                                         tuple_text)
-from tessera.functions.parsing import is_valid_pixel, pixel_channels
+from tessera.functions.parsing import is_valid_pixel, pixel_channels, valid_pixel_values
 from tessera.operators.histogram import (channel_histogram, column_histogram,
                                          merge_histograms, unpivot_channels)
 from tessera.operators.relational import (sort_rows, sort_within_files, top_n,
@@ -362,9 +362,9 @@ def _strict_histogram(lines: DataFrame) -> DataFrame:
     The bin count (not the rows) tells whether the input was clean, so a
     strict job needs no second scan to validate.
     """
-    ch = pixel_channels("line")
     valid = is_valid_pixel("line")
-    typed = lines.select(*(F.when(valid, ch[c]).alias(c) for c in ("red", "green", "blue")),
+    values = valid_pixel_values("line")
+    typed = lines.select(*(F.when(valid, v).alias(c) for c, v in zip(("red", "green", "blue"), values)),
                          valid.alias("valid"))
     long = unpivot_channels(typed, keep=("valid",))
     return (long.groupBy("valid", "channel", "intensity").agg(F.count(F.lit(1)).alias("count")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import is_valid_pixel, pixel_channels
+from tessera.functions.parsing import is_valid_pixel, pixel_channels, valid_pixel_values
 
 
 class MalformedInputError(RuntimeError):
@@ -43,10 +43,9 @@ def valid_pixels(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names extra input columns to carry along (file_name, ...).
     """
-    ch = pixel_channels("line")
+    red, green, blue = valid_pixel_values("line")
     return (lines.where(is_valid_pixel("line"))
-            .select(*keep, ch["red"].alias("red"), ch["green"].alias("green"),
-                    ch["blue"].alias("blue")))
+            .select(*keep, red.alias("red"), green.alias("green"), blue.alias("blue")))
 
 
 def pixel_quarantine(lines: DataFrame) -> DataFrame:
