@@ -104,19 +104,28 @@ def strip_trailing_empty_fields(line: Column | str) -> Column:
     return F.regexp_replace(_col(line), r",+\z", "")
 
 
+# Characters an adjacency line may hold once its fields are valid integers.
+NUMBER_LIST_CHARS = "0123456789+-," + FIELD_BLANKS
+
+
 def split_numbers(line: Column | str = "line") -> Column:
     """All comma-separated fields of ``line`` as ARRAY<BIGINT>.
 
     Trailing empty fields are dropped first.  An element is NULL where the
-    field is not an integer; ``numbers_are_valid`` tells whether none is.
+    field is not a 64-bit integer.  The array cast is code-generated; it
+    trims any control characters, which :func:`numbers_are_valid` rules
+    out by allowing only digits, signs, commas and blanks in the line.
     """
-    parts = F.split(strip_trailing_empty_fields(line), ",")
-    return F.transform(parts, parse_integer)
+    return F.split(strip_trailing_empty_fields(line), ",").try_cast("array<bigint>")
 
 
 def numbers_are_valid(line: Column | str, nums: Column | str) -> Column:
-    """True when ``line`` is not NULL and every parsed number is present."""
-    ok = _col(line).isNotNull() & F.forall(_col(nums), lambda x: x.isNotNull())
+    """True when ``line`` is not NULL, holds only digits, signs, commas and
+    blanks, and every parsed number is present."""
+    ln = _col(line)
+    only_number_chars = F.translate(ln, NUMBER_LIST_CHARS, "") == F.lit("")
+    ok = (ln.isNotNull() & only_number_chars & _col(nums).isNotNull()
+          & F.forall(_col(nums), lambda x: x.isNotNull()))
     return F.coalesce(ok, F.lit(False))
 
 

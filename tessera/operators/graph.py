@@ -38,6 +38,9 @@ from tessera.operators.relational import BROADCAST_ROW_LIMIT
 from tessera.session import new_run_dir
 from tessera.sources.snapshot import completed_rounds, read_snapshot, round_path, snapshot_state
 
+# Saved per-round state: a vertex, its label, and whether the label changed.
+STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
+
 # Policies for which vertices take part in bounded label spreading.
 ADOPT = "adopt"          # seeds are heads; neighbour-only ids join when reached
 DECLARED = "declared"    # only ids that head a line; arcs into others dropped
@@ -124,21 +127,23 @@ def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
     """Split high out-degree sources and partition the arcs for repeated joins.
 
     ``hot_degree`` is the most arcs one (src, piece) group may hold; by
-    default half of a partition's fair share.  The split sources number at
-    most ``arcs / hot_degree``; they are broadcast only when counted small.
+    default half of a partition's fair share.  Out-degrees are counted once
+    (a partial aggregate) and checkpointed; the split sources number at most
+    ``arcs / hot_degree`` and are broadcast only when counted small.
     """
     spark = arcs.sparkSession
     p = partitions or _shuffle_partitions(spark)
     base = arcs.select("src", "dst")
+    deg = base.groupBy("src").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     if hot_degree is None:
-        total = base.count()
+        total = deg.agg(F.sum("n")).first()[0] or 0
         hot_degree = max(1, math.ceil(total / (2 * p)))
-    deg = base.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
     hot = (deg.where(F.col("n") > hot_degree)
            .select("src", F.ceil(F.col("n") / F.lit(hot_degree)).cast("int").alias("pieces")))
     hot = hot.checkpoint(eager=True)
-    hot_side = F.broadcast(hot) if hot.count() <= BROADCAST_ROW_LIMIT else hot
-    salted = (base.join(hot_side, "src", "left")
+    if hot.count() <= BROADCAST_ROW_LIMIT:
+        hot = F.broadcast(hot)
+    salted = (base.join(hot, "src", "left")
               .select("src", "dst",
                       F.pmod(F.xxhash64("dst"), F.coalesce("pieces", F.lit(1))).cast("int").alias("piece")))
     salted = salted.repartition(p, "src", "piece").persist(StorageLevel.MEMORY_AND_DISK)
@@ -147,9 +152,7 @@ def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
 
 def _copies_per_piece(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
     """Label rows as (src, piece, label): one copy per piece of a split source."""
-    hot = prepared.hot
-    hot_side = F.broadcast(hot) if hot.count() <= BROADCAST_ROW_LIMIT else hot
-    lab = labels.select(F.col("id").alias("src"), "label").join(hot_side, "src", "left")
+    lab = labels.select(F.col("id").alias("src"), "label").join(prepared.hot, "src", "left")
     piece = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)).alias("piece")
     return lab.select("src", piece, "label")
 
@@ -212,28 +215,33 @@ def spread_labels(adj: DataFrame, policy: str = ADOPT, rounds: int = 5,
     Every round is written under ``state_dir/round=<n>`` (round 0 holds
     the seeds).  If ``state_dir`` already holds completed rounds, the job
     resumes after the last one.  ``stop_after`` ends the run early after
-    that round, leaving the state for a later resume.
+    that round, leaving the state for a later resume.  The parsed lines are
+    persisted for the duration of the run, so the input is parsed once.
     """
     spark = adj.sparkSession
     state_dir = state_dir or new_run_dir(spark, f"labels-{policy}")
-    seeds, arcs = seeds_and_arcs(adj, policy)
-    done = [r for r in completed_rounds(spark, state_dir) if r <= rounds]
-    if done:
-        start = done[-1]
-        state = read_snapshot(spark, state_dir, start)
-    else:
-        start = 0
-        state = snapshot_state(seeds.select("id", "label", F.lit(True).alias("changed")), state_dir, 0)
-    last = rounds if stop_after is None else min(rounds, stop_after)
-    if start < last:
-        prepared = prepare_arcs(arcs, hot_degree)
-        try:
-            for rnd in range(start + 1, last + 1):
-                senders = state.where("changed").select("id", "label")
-                step = propagate_step(state, prepared, allow_new=(policy == ADOPT), senders=senders)
-                state = snapshot_state(step, state_dir, rnd)
-        finally:
-            prepared.release()
+    adj = adj.select("id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seeds, arcs = seeds_and_arcs(adj, policy)
+        done = [r for r in completed_rounds(spark, state_dir) if r <= rounds]
+        if done:
+            start = done[-1]
+            state = read_snapshot(spark, state_dir, start, STATE_SCHEMA)
+        else:
+            start = 0
+            state = snapshot_state(seeds.select("id", "label", F.lit(True).alias("changed")), state_dir, 0)
+        last = rounds if stop_after is None else min(rounds, stop_after)
+        if start < last:
+            prepared = prepare_arcs(arcs, hot_degree)
+            try:
+                for rnd in range(start + 1, last + 1):
+                    senders = state.where("changed").select("id", "label")
+                    step = propagate_step(state, prepared, allow_new=(policy == ADOPT), senders=senders)
+                    state = snapshot_state(step, state_dir, rnd)
+            finally:
+                prepared.release()
+    finally:
+        adj.unpersist()
     return state.select("id", "label")
 
 
@@ -352,20 +360,28 @@ def _fingerprint(d: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["h"] or 0)
 
 
-def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: int = 200,
+                         work: str | None = None) -> DataFrame:
     """(id, label): label is the least id of the vertex's undirected component.
 
     Alternates the large-star and small-star steps of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", SoCC 2014) until the
     edge set stops changing; that takes O(log^2 n) rounds rather than the
     diameter, so long chains converge quickly.  The final edges form stars
-    around each component's least id.  Each iteration is checkpointed to
-    the shared checkpoint folder to cut the lineage.
+    around each component's least id.
+
+    Each iteration's edges are written under ``work`` (a fresh folder in
+    the shared work folder by default) and read back, which cuts the
+    lineage with a single computation per iteration.  The joins on a vertex
+    are shuffled; adaptive execution splits the partitions of very high
+    degree vertices, and the per-vertex minimums are partial aggregates.
     """
-    d = _undirected(arcs).checkpoint(eager=True)
+    spark = arcs.sparkSession
+    work = work or new_run_dir(spark, "components")
+    d = snapshot_state(_undirected(arcs), work, 0)
     prev = _fingerprint(d)
-    for _ in range(max_iterations):
-        d = _small_star(_large_star(d)).checkpoint(eager=True)
+    for it in range(1, max_iterations + 1):
+        d = snapshot_state(_small_star(_large_star(d)), work, it)
         cur = _fingerprint(d)
         if cur == prev:
             break

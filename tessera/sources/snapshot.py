@@ -19,10 +19,14 @@ def round_path(base: str, rnd: int) -> str:
 
 
 def snapshot_state(df: DataFrame, base: str, rnd: int) -> DataFrame:
-    """Write ``df`` as round ``rnd`` under ``base`` and return it read back."""
+    """Write ``df`` as round ``rnd`` under ``base`` and return it read back.
+
+    The schema is passed to the reader, so reading back needs no job to
+    infer it from the files.
+    """
     path = round_path(base, rnd)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def completed_rounds(spark: SparkSession, base: str) -> list[int]:
@@ -40,5 +44,6 @@ def completed_rounds(spark: SparkSession, base: str) -> list[int]:
     return sorted(done)
 
 
-def read_snapshot(spark: SparkSession, base: str, rnd: int) -> DataFrame:
-    return spark.read.parquet(round_path(base, rnd))
+def read_snapshot(spark: SparkSession, base: str, rnd: int, schema: str | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(round_path(base, rnd))
