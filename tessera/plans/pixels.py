@@ -161,8 +161,7 @@ def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, location
     updates = updates.select(*cols)
     if not spark.catalog.tableExists(target):
         return create_table_as(spark, target, latest_deliveries(updates), location)
-    rewrite_table(spark, target, lambda t: latest_deliveries(t.select(*cols).unionByName(updates)),
-                  location + "__staged")
+    rewrite_table(spark, target, lambda t: latest_deliveries(t.select(*cols).unionByName(updates)))
     return spark.table(target)
 
 
