@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import BROADCAST_ROW_LIMIT
 from tessera.session import new_run_dir
-from tessera.sources.snapshot import completed_rounds, read_snapshot, round_path, snapshot_state
+from tessera.sources.snapshot import completed_rounds, materialize, read_snapshot, round_path, snapshot_state
 
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
@@ -128,19 +128,19 @@ def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
 
     ``hot_degree`` is the most arcs one (src, piece) group may hold; by
     default half of a partition's fair share.  Out-degrees are counted once
-    (a partial aggregate) and checkpointed; the split sources number at most
+    (a partial aggregate) and stored; the split sources number at most
     ``arcs / hot_degree`` and are broadcast only when counted small.
     """
     spark = arcs.sparkSession
     p = partitions or _shuffle_partitions(spark)
     base = arcs.select("src", "dst")
-    deg = base.groupBy("src").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    deg = materialize(base.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "out-degrees")
     if hot_degree is None:
         total = deg.agg(F.sum("n")).first()[0] or 0
         hot_degree = max(1, math.ceil(total / (2 * p)))
     hot = (deg.where(F.col("n") > hot_degree)
            .select("src", F.ceil(F.col("n") / F.lit(hot_degree)).cast("int").alias("pieces")))
-    hot = hot.checkpoint(eager=True)
+    hot = materialize(hot, "split-sources")
     if hot.count() <= BROADCAST_ROW_LIMIT:
         hot = F.broadcast(hot)
     salted = (base.join(hot, "src", "left")
@@ -310,7 +310,7 @@ def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule = min_id_or_labe
                 value = F.when(cond, val) if value is None else value.when(cond, val)
             msgs = (trip.where(any_true).select(F.col("dst").alias("id"), value.alias("msg"))
                     .groupBy("id").agg(F.min("msg").alias("msg"), F.count(F.lit(1)).alias("n")))
-            msgs = msgs.checkpoint(eager=True)
+            msgs = materialize(msgs, "pregel-messages")
             if msgs.limit(1).count() == 0:
                 break
             nxt = (state.join(msgs, "id", "left")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import BROADCAST_ROW_LIMIT
+from tessera.sources.snapshot import materialize
 
 
 def combine_repeats(m: DataFrame) -> DataFrame:
@@ -60,12 +61,12 @@ def matrix_multiply(m: DataFrame, n: DataFrame, piece_rows: int | None = None) -
     spark = m.sparkSession
     a = combine_repeats(m).select("i", F.col("j").alias("k"), F.col("v").alias("a"))
     b = combine_repeats(n).select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    a = a.checkpoint(eager=True)
-    b = b.checkpoint(eager=True)
+    a = materialize(a, "product-left")
+    b = materialize(b, "product-right")
     if piece_rows is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         piece_rows = max(1000, math.ceil(b.count() / (4 * parts)))
-    heavy = _heavy_indexes(b, "k", piece_rows).checkpoint(eager=True)
+    heavy = materialize(_heavy_indexes(b, "k", piece_rows), "heavy-indexes")
     heavy_side = F.broadcast(heavy) if heavy.count() <= BROADCAST_ROW_LIMIT else heavy
     # N cells of a heavy index are spread over its pieces by a hash of j ...
     b_p = (b.join(heavy_side, "k", "left")

@@ -21,6 +21,7 @@ from tessera.sources import adjacency as adjs
 from tessera.sources.snapshot import read_snapshot
 from tessera.sources.tables import adjacency_lines
 from tessera.sources.text import write_lines
+from tessera.sources.snapshot import materialize
 
 ROUNDS = 5
 
@@ -180,7 +181,7 @@ def graph_sizes_endpoints_job(spark: SparkSession, data_dir: str, rounds: int =
                               stream=None) -> DataFrame:
     """Group sizes under the endpoint policy, printed as ``label size`` lines."""
     _, sizes = _sizes_job(spark, data_dir, g.ENDPOINTS, rounds, None, None)
-    sizes = sizes.checkpoint(eager=True)
+    sizes = materialize(sizes, "group-sizes")
     out = stream or sys.stdout
     for row in sizes.select(space_text(["label", "size"])).toLocalIterator():
         print(row[0], file=out)

@@ -36,6 +36,7 @@ from tessera.session import HadoopFS, new_run_dir
 from tessera.sources import pixels as px
 from tessera.sources.tables import pixel_lines
 from tessera.sources.text import read_key_value, write_lines
+from tessera.sources.snapshot import materialize
 
 log = logging.getLogger(__name__)
 
@@ -398,7 +399,7 @@ def pixel_histogram_strict_job(spark: SparkSession, data_dir: str, out_dir: str
     """
     out = out_dir or new_run_dir(spark, "pixel-histogram-strict")
     _require_new(spark, out)
-    bins = _strict_histogram(pixel_lines(spark, data_dir)).checkpoint(eager=True)
+    bins = materialize(_strict_histogram(pixel_lines(spark, data_dir)), "strict-bins")
     bad = bins.where(~F.col("valid")).agg(F.sum("count")).first()[0]
     if bad:
         return _strict_failure(spark, f"{bad // 3} malformed pixel lines", on_malformed, HISTOGRAM_SCHEMA)
@@ -414,7 +415,7 @@ def pixel_histogram_console_job(spark: SparkSession, data_dir: str, on_malformed
     (``toLocalIterator``), so the driver never holds more than one
     partition.  Returns the bins.
     """
-    bins = _strict_histogram(pixel_lines(spark, data_dir)).checkpoint(eager=True)
+    bins = materialize(_strict_histogram(pixel_lines(spark, data_dir)), "strict-bins")
     bad = bins.where(~F.col("valid")).agg(F.sum("count")).first()[0]
     if bad:
         return _strict_failure(spark, f"{bad // 3} malformed pixel lines", on_malformed, HISTOGRAM_SCHEMA)
@@ -440,7 +441,7 @@ def pixel_histogram_bag_job(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out = out_dir or new_run_dir(spark, "pixel-histogram-bags")
     _require_new(spark, out)
-    hist = decoded_histogram(pixel_lines(spark, data_dir)).checkpoint(eager=True)
+    hist = materialize(decoded_histogram(pixel_lines(spark, data_dir)), "decoded-bins")
     text = hist.select(F.concat(tuple_text("channel", "intensity"), F.lit(","),
                                 F.col("count").cast("string")).alias("value"))
     _print_lines(text, stream)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import HadoopFS
+from tessera.session import HadoopFS, new_run_dir
 
 
 def round_path(base: str, rnd: int) -> str:
@@ -47,3 +47,18 @@ def completed_rounds(spark: SparkSession, base: str) -> list[int]:
 def read_snapshot(spark: SparkSession, base: str, rnd: int, schema: str | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(round_path(base, rnd))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, store it in a fresh folder of the shared work
+    folder, and return it read back.
+
+    Use it where a result is read more than once (a count and a join, a
+    check and a write).  Unlike an eager ``checkpoint()`` of an unpersisted
+    plan, which computes the plan once to count it and again to save it,
+    this computes it exactly once; like a checkpoint it cuts the lineage
+    and survives the loss of executors.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,8 +1,14 @@
 """Connected components maintained while adjacency lines keep arriving.
 
-Each micro-batch's arcs are combined with the components found so far
-(every vertex linked to its current label) and the components of that small
-graph are recomputed; that equals the components of all arcs seen so far.
+Each micro-batch only touches the components its arcs reach.  The arcs'
+ends are replaced by their current labels (a vertex not seen before is its
+own label), the components of that small label graph are computed, and the
+result is a mapping from old labels to merged labels.  Relabelling the
+stored vertices through the mapping gives the components of all arcs seen
+so far, because every stored label is the least id of its component.  The
+work per batch is the batch's arcs plus one pass over the stored labels
+with a (size-checked, broadcast) mapping.
+
 The labels are written as one version per batch id, so a batch replayed
 after a failure rewrites the same version and a restart resumes from the
 last committed batch without losing arcs.
@@ -15,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators import graph as g
+from tessera.operators.relational import broadcast_if_small
 from tessera.session import HadoopFS, new_run_dir, stream_source
 from tessera.sources.adjacency import scan_adjacency
+from tessera.sources.snapshot import materialize
 from tessera.sources.tables import table_path
 
 ADJACENCY_LINES_SCHEMA = StructType([StructField("file_name", StringType()),
@@ -40,19 +48,39 @@ def latest_labels(spark: SparkSession, state: str) -> DataFrame | None:
     return spark.read.parquet(f"{state}/batch={done[-1]}") if done else None
 
 
+def merge_batch(prev: DataFrame | None, batch_lines: DataFrame) -> DataFrame:
+    """Labels (id, label) after adding the arcs of ``batch_lines`` to ``prev``."""
+    adj = scan_adjacency(batch_lines)
+    arcs = g.adjacency_to_edges(adj).select("src", "dst")
+    touched = g.distinct_heads(adj).unionByName(arcs.select(F.col("dst").alias("id"))).distinct()
+    if prev is None:
+        return g.connected_components(touched, arcs)
+    known = prev.join(broadcast_if_small(touched), "id", "inner")
+    current = (touched.join(known, "id", "left")
+                      .select("id", F.coalesce("label", "id").alias("label")))
+    current = materialize(current, "stream-touched-labels")
+    cs = current.select(F.col("id").alias("src"), F.col("label").alias("ls"))
+    cd = current.select(F.col("id").alias("dst"), F.col("label").alias("ld"))
+    label_arcs = (arcs.join(cs, "src").join(cd, "dst")
+                  .select(F.col("ls").alias("src"), F.col("ld").alias("dst")).distinct())
+    label_vertices = current.select(F.col("label").alias("id")).distinct()
+    merged = g.connected_components(label_vertices, label_arcs)
+    mapping = merged.where(F.col("label") != F.col("id")).select(
+        F.col("id").alias("old"), F.col("label").alias("new"))
+    mapping = materialize(mapping, "stream-label-mapping")
+    unseen = current.join(known.select("id"), "id", "left_anti").select("id", "label")
+    everyone = prev.select("id", "label").unionByName(unseen)
+    return (everyone.join(broadcast_if_small(mapping), everyone["label"] == F.col("old"), "left")
+            .select("id", F.coalesce("new", "label").alias("label")))
+
+
 def _update(state: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        adj = scan_adjacency(batch)
-        arcs = g.adjacency_to_edges(adj)
-        vertices = g.distinct_heads(adj).unionByName(arcs.select(F.col("dst").alias("id")))
         prev_versions = [v for v in _versions(spark, state) if v < batch_id]
-        if prev_versions:
-            prev = spark.read.parquet(f"{state}/batch={prev_versions[-1]}")
-            arcs = arcs.unionByName(prev.select(F.col("id").alias("src"), F.col("label").alias("dst")))
-            vertices = vertices.unionByName(prev.select("id"))
-        labels = g.connected_components(vertices, arcs)
-        labels.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        prev = (spark.read.schema("id BIGINT, label BIGINT").parquet(f"{state}/batch={prev_versions[-1]}")
+                if prev_versions else None)
+        merge_batch(prev, batch).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
     return process
 
 

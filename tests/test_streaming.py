@@ -64,3 +64,13 @@ def test_components_stream_restart(spark, tmp_path):
     arcs = g.adjacency_to_edges(adj)
     verts = g.distinct_heads(adj).unionByName(arcs.selectExpr("dst AS id"))
     assert {r["id"]: r["label"] for r in g.connected_components(verts, arcs).collect()} == got
+
+
+def test_components_stream_in_many_batches_equals_batch_components(spark, data_root, tmp_path):
+    from tessera.plans import graphs
+    d = f"{data_root}/sf0.001"
+    rows = spark.read.parquet(f"{d}/adjacency_lines.parquet").collect()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, rows, ADJACENCY_LINES_SCHEMA, landing, 4)
+    got = sorted(tuple(r) for r in run_components_stream(spark, landing, out, files_per_batch=1).collect())
+    assert got == sorted(tuple(r) for r in graphs.graph_components_converged(spark, d).collect())
