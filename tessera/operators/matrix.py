@@ -34,16 +34,6 @@ def matrix_transpose(m: DataFrame) -> DataFrame:
     return m.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
 
-def matrix_partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
-    """(i, k, j, v): every product of an M cell (i, k) and an N cell (k, j).
-
-    Repeated cells each pair, so this is the raw join the product sums.
-    """
-    a = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a"))
-    b = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("b"))
-    return a.join(b, "k").select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
-
-
 def _heavy_indexes(cells: DataFrame, key: str, piece_rows: int) -> DataFrame:
     """Shared indexes with more than ``piece_rows`` cells and their piece count."""
     cnt = cells.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
@@ -51,32 +41,54 @@ def _heavy_indexes(cells: DataFrame, key: str, piece_rows: int) -> DataFrame:
             .select("k", F.ceil(F.col("n") / F.lit(piece_rows)).cast("int").alias("pieces")))
 
 
-def matrix_multiply(m: DataFrame, n: DataFrame, piece_rows: int | None = None) -> DataFrame:
-    """C[i, j] = sum over k of M[i, k] * N[k, j], as (i, j, v).
+def _pair_on_shared_index(a: DataFrame, b: DataFrame, piece_rows: int | None) -> DataFrame:
+    """Join a (i, k, a) with b (k, j, b) on k, splitting heavy k into pieces.
 
-    Only (i, j) reached by at least one cell pair appear.  ``piece_rows``
-    bounds how many N cells of one shared index go to one task; by default
-    it is derived from the size of N and the shuffle partition count.
+    The b cells of a heavy index are spread over its pieces by a hash of j
+    and each a cell of that index is copied once per piece, so the pairs of
+    one dense index are produced by several tasks.  The heavy indexes number
+    at most ``|b| / piece_rows`` and are broadcast only when counted small.
     """
-    spark = m.sparkSession
-    a = combine_repeats(m).select("i", F.col("j").alias("k"), F.col("v").alias("a"))
-    b = combine_repeats(n).select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    a = materialize(a, "product-left")
-    b = materialize(b, "product-right")
+    spark = a.sparkSession
     if piece_rows is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         piece_rows = max(1000, math.ceil(b.count() / (4 * parts)))
     heavy = materialize(_heavy_indexes(b, "k", piece_rows), "heavy-indexes")
-    heavy_side = F.broadcast(heavy) if heavy.count() <= BROADCAST_ROW_LIMIT else heavy
-    # N cells of a heavy index are spread over its pieces by a hash of j ...
-    b_p = (b.join(heavy_side, "k", "left")
+    if heavy.count() <= BROADCAST_ROW_LIMIT:
+        heavy = F.broadcast(heavy)
+    b_p = (b.join(heavy, "k", "left")
            .select("k", "j", "b", F.pmod(F.xxhash64("j"), F.coalesce("pieces", F.lit(1))).cast("int")
                    .alias("piece")))
-    # ... and each M cell of that index is copied once per piece.
-    a_p = (a.join(heavy_side, "k", "left")
+    a_p = (a.join(heavy, "k", "left")
            .select("i", "k", "a", F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
                    .alias("piece")))
-    prod = a_p.join(b_p, ["k", "piece"]).select("i", "j", (F.col("a") * F.col("b")).alias("v"))
+    return a_p.join(b_p, ["k", "piece"])
+
+
+def matrix_partial_products(m: DataFrame, n: DataFrame, piece_rows: int | None = None) -> DataFrame:
+    """(i, k, j, v): every product of an M cell (i, k) and an N cell (k, j).
+
+    Repeated cells each pair, so this is the raw join the product sums.
+    Dense shared indexes are split as in :func:`matrix_multiply`.
+    """
+    a = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a"))
+    b = materialize(n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("b")), "product-right")
+    pairs = _pair_on_shared_index(a, b, piece_rows)
+    return pairs.select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
+
+
+def matrix_multiply(m: DataFrame, n: DataFrame, piece_rows: int | None = None) -> DataFrame:
+    """C[i, j] = sum over k of M[i, k] * N[k, j], as (i, j, v).
+
+    Only (i, j) reached by at least one cell pair appear.  Repeated
+    coordinates are summed on each side first.  ``piece_rows`` bounds how
+    many N cells of one shared index go to one task; by default it is
+    derived from the size of N and the shuffle partition count.
+    """
+    a = combine_repeats(m).select("i", F.col("j").alias("k"), F.col("v").alias("a"))
+    b = materialize(combine_repeats(n).select(F.col("i").alias("k"), "j", F.col("v").alias("b")),
+                    "product-right")
+    prod = _pair_on_shared_index(a, b, piece_rows).select("i", "j", (F.col("a") * F.col("b")).alias("v"))
     return prod.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import sys
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,15 +143,22 @@ def snapshot_round_state(spark: SparkSession, data_dir: str, rounds: int = ROUND
 
 def _sizes_job(spark: SparkSession, data_dir: str, policy: str, rounds: int,
                state_dir: str | None, quarantine_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    lines = adjacency_lines(spark, data_dir)
     run = state_dir or new_run_dir(spark, f"graph-{policy}")
     qdir = quarantine_dir or f"{run}-quarantine"
-    if not HadoopFS(spark).exists(qdir):
-        adjs.graph_quarantine(lines).write.parquet(qdir)
-    adj = adjs.scan_adjacency(lines)
-    labels = g.spread_labels(adj, policy, rounds, state_dir=run)
-    if policy == g.DECLARED:
-        labels = adj.join(labels, "id", "inner").select("id", "label")
+    # Lines are parsed once: the quarantine and the parsed graph both come
+    # from this persisted parse.
+    parsed_lines = adjs.parse_adjacency(adjacency_lines(spark, data_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not HadoopFS(spark).exists(qdir):
+            (parsed_lines.where(~F.col("valid")).select("file_name", "line_no", "line")
+             .write.parquet(qdir))
+        adj = adjs.adjacency_from_parsed(parsed_lines)
+        labels = g.spread_labels(adj, policy, rounds, state_dir=run)
+        if policy == g.DECLARED:
+            labels = materialize(adj.join(labels, "id", "inner").select("id", "label"), "line-labels")
+    finally:
+        parsed_lines.unpersist()
     return labels, g.component_sizes(labels)
 
 

@@ -25,11 +25,15 @@ def split_number_rows(lines: DataFrame) -> DataFrame:
     return parse_adjacency(lines).where("valid").select("file_name", "line_no", "nums")
 
 
+def adjacency_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, neighbors) of the valid rows of :func:`parse_adjacency` output."""
+    head, _, tail = head_tail("nums")
+    return parsed.where("valid").select(*keep, head.alias("id"), tail.alias("neighbors"))
+
+
 def scan_adjacency(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, neighbors) of every valid line; repeated lines stay."""
-    parsed = parse_adjacency(lines).where("valid")
-    head, _, tail = head_tail("nums")
-    return parsed.select(*keep, head.alias("id"), tail.alias("neighbors"))
+    return adjacency_from_parsed(parse_adjacency(lines), keep)
 
 
 def head_degree_tail(lines: DataFrame) -> DataFrame:

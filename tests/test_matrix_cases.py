@@ -79,3 +79,15 @@ def test_jobs_over_tables(spark, tmp_path):
     assert text == ["0,0,18.0", "0,1,12.0", "1,0,15.0", "1,1,18.0"]
     assert matrices.matrix_transpose(spark, d).count() == 4
     assert matrices.matrix_partial_products(spark, d).count() == 6
+
+
+def test_partial_products_with_split_indexes(spark):
+    rng = np.random.default_rng(11)
+    m_cells = _random_cells(rng, 20, 6, 40, dense_cols=(0,))
+    n_cells = _random_cells(rng, 6, 15, 30) + [(0, j, 2.0) for j in range(15)] + [(0, 3, 2.0)]
+    m, n = _cells(spark, m_cells), _cells(spark, n_cells)
+    want = sorted((i, k, j, round(a * b, 9)) for i, k, a in m_cells for k2, j, b in n_cells if k == k2)
+    for piece_rows in (None, 1, 4):
+        got = sorted((r["i"], r["k"], r["j"], round(r["v"], 9))
+                     for r in mx.matrix_partial_products(m, n, piece_rows=piece_rows).collect())
+        assert got == want
