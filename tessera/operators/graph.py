@@ -34,6 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.encoding import least_of
 from tessera.operators.relational import BROADCAST_ROW_LIMIT
 from tessera.session import new_run_dir
 from tessera.sources.snapshot import completed_rounds, materialize, read_snapshot, round_path, snapshot_state
@@ -70,7 +71,8 @@ def graph_from_edges(arcs: DataFrame) -> DataFrame:
 
 
 def arc_least_end(arcs: DataFrame) -> DataFrame:
-    return arcs.select("src", "dst", F.least("src", "dst").alias("least"))
+    """Each arc with the smaller of its two ends."""
+    return arcs.select("src", "dst", least_of("src", "dst").alias("least"))
 
 
 def vertex_degrees(adj: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from tessera.functions.encoding import (comma_text, offset_decode, offset_encode
 from tessera.functions.parsing import is_valid_pixel, pixel_channels, valid_pixel_values
 from tessera.operators.histogram import (channel_histogram, column_histogram,
                                          merge_histograms, unpivot_channels)
-from tessera.operators.relational import (sort_rows, sort_within_files, top_n,
+from tessera.operators.relational import (nest_columns, sort_rows, sort_within_files, top_n,
                                           top_n_per_group, union_all)
 from tessera.operators.tables import create_table_as, rewrite_table
 from tessera.session import HadoopFS, new_run_dir
@@ -309,7 +309,7 @@ def offset_decode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def nest_pixel_tuple(spark: SparkSession, data_dir: str) -> DataFrame:
     """One struct column ``px`` holding the encoded red, green and blue."""
     enc = offset_encoded(pixel_lines(spark, data_dir))
-    return enc.select(F.struct("red", "green", "blue").alias("px"))
+    return nest_columns(enc, "px", ["red", "green", "blue"])
 
 
 def union_channels_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
