@@ -27,6 +27,7 @@ How a round is executed
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.encoding import least_of
 from tessera.operators.relational import BROADCAST_ROW_LIMIT
-from tessera.session import new_run_dir
+from tessera.session import HadoopFS, new_run_dir
 from tessera.sources.snapshot import completed_rounds, materialize, read_snapshot, round_path, snapshot_state
 
 # Saved per-round state: a vertex, its label, and whether the label changed.
@@ -110,14 +111,19 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedArcs:
-    """Arcs partitioned by (src, piece), persisted, plus the split sources."""
+    """Arcs bucketed by (src, piece) in a catalog table, plus the split sources."""
 
     arcs: DataFrame        # src, dst, piece
     hot: DataFrame         # src, pieces   (sources split into several pieces)
     partitions: int
+    table: str
+    path: str
 
     def release(self) -> None:
-        self.arcs.unpersist()
+        """Drop the table and its folder, both made by :func:`prepare_arcs`."""
+        spark = self.arcs.sparkSession
+        spark.sql(f"DROP TABLE IF EXISTS `{self.table}`")
+        HadoopFS(spark).delete_own(self.path)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -126,12 +132,18 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 
 def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
                  partitions: int | None = None) -> PreparedArcs:
-    """Split high out-degree sources and partition the arcs for repeated joins.
+    """Split high out-degree sources and store the arcs bucketed for repeated joins.
 
     ``hot_degree`` is the most arcs one (src, piece) group may hold; by
     default half of a partition's fair share.  Out-degrees are counted once
     (a partial aggregate) and stored; the split sources number at most
     ``arcs / hot_degree`` and are broadcast only when counted small.
+
+    The salted arcs are written once as a table bucketed by (src, piece)
+    into a run folder of the shared work folder.  Reading a bucketed table
+    reports its hash partitioning, so every later join on (src, piece)
+    shuffles only the other side, and a lost executor costs a re-read of
+    its bucket files rather than a recomputation.
     """
     spark = arcs.sparkSession
     p = partitions or _shuffle_partitions(spark)
@@ -148,8 +160,11 @@ def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
     salted = (base.join(hot, "src", "left")
               .select("src", "dst",
                       F.pmod(F.xxhash64("dst"), F.coalesce("pieces", F.lit(1))).cast("int").alias("piece")))
-    salted = salted.repartition(p, "src", "piece").persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedArcs(salted, hot, p)
+    table = f"tessera_arcs_{uuid.uuid4().hex[:12]}"
+    path = new_run_dir(spark, "bucketed-arcs")
+    (salted.repartition(p, "src", "piece").write.format("parquet")
+     .bucketBy(p, "src", "piece").option("path", path).saveAsTable(table))
+    return PreparedArcs(spark.table(table), hot, p, table, path)
 
 
 def _copies_per_piece(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
@@ -161,9 +176,12 @@ def _copies_per_piece(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
 
 def messages_min(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
     """(id, msg): per target, the least label among sending sources."""
-    sent = (_copies_per_piece(labels, prepared)
-            .repartition(prepared.partitions, "src", "piece")
-            .join(prepared.arcs, ["src", "piece"]))
+    # The label copies are shuffled to the arcs' bucketing and hashed per
+    # partition; the bucketed arcs are streamed through in place and never
+    # shuffled or broadcast, however small they look to the planner.
+    copies = (_copies_per_piece(labels, prepared)
+              .repartition(prepared.partitions, "src", "piece").hint("shuffle_hash"))
+    sent = copies.join(prepared.arcs, ["src", "piece"])
     return sent.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("msg"))
 
 
