@@ -79,16 +79,17 @@ def arc_least_end(arcs: DataFrame) -> DataFrame:
 def vertex_degrees(adj: DataFrame) -> DataFrame:
     """Out- and in-degree of every head and neighbour.
 
-    Both counts are partial aggregates, so a hub costs one row per task.
+    Each line yields its head with its out-degree and every neighbour entry
+    with an in-degree of one, from a single scan; one aggregate, partial
+    within each task, adds them up, so a hub costs one row per task.
     """
-    arcs = adjacency_to_edges(adj)
-    out_deg = arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = arcs.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    heads = distinct_heads(adj)
-    ids = heads.unionByName(arcs.select(F.col("dst").alias("id"))).distinct()
-    return (ids.join(out_deg, "id", "left").join(in_deg, "id", "left")
-            .select("id", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
-                    F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")))
+    entries = F.concat(
+        F.array(F.struct(F.col("id").alias("v"), F.size("neighbors").cast("bigint").alias("o"),
+                         F.lit(0).cast("bigint").alias("i"))),
+        F.transform("neighbors", lambda n: F.struct(n.alias("v"), F.lit(0).cast("bigint").alias("o"),
+                                                    F.lit(1).cast("bigint").alias("i"))))
+    return (adj.select(F.inline(entries)).groupBy(F.col("v").alias("id"))
+            .agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree")))
 
 
 def min_neighbour_label(adj: DataFrame) -> DataFrame:
@@ -344,10 +345,10 @@ def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule = min_id_or_labe
 # ------------------------------------------------------ connected components
 
 def _undirected(arcs: DataFrame) -> DataFrame:
-    """Both orientations of every arc, without self loops or repeats."""
-    fwd = arcs.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    back = arcs.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-    return fwd.unionByName(back).where(F.col("u") != F.col("v")).distinct()
+    """Both orientations of every arc, without self loops or repeats (one scan)."""
+    both = F.array(F.struct(F.col("src").alias("u"), F.col("dst").alias("v")),
+                   F.struct(F.col("dst").alias("u"), F.col("src").alias("v")))
+    return arcs.where(F.col("src") != F.col("dst")).select(F.inline(both)).distinct()
 
 
 def _large_star(d: DataFrame) -> DataFrame:

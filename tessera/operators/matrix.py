@@ -114,6 +114,20 @@ def matrix_add_transposed(m: DataFrame, n: DataFrame, how: str = "outer") -> Dat
     return matrix_add(m, matrix_transpose(n), how)
 
 
+def sum_named_matrices(cells: DataFrame, names: list[str], transposed: tuple[str, ...] = ()) -> DataFrame:
+    """Cell-by-cell sum of several matrices stored in one cell table.
+
+    One scan reads the cells of all ``names``; the matrices in
+    ``transposed`` have their indexes swapped in the same projection, and
+    one aggregate (partial within each task) adds the cells per coordinate.
+    """
+    swap = F.col("matrix").isin(list(transposed)) if transposed else F.lit(False)
+    picked = cells.where(F.col("matrix").isin(list(names)) & F.col("v").isNotNull())
+    return (picked.select(F.when(swap, F.col("j")).otherwise(F.col("i")).alias("i"),
+                          F.when(swap, F.col("i")).otherwise(F.col("j")).alias("j"), "v")
+            .groupBy("i", "j").agg(F.sum("v").alias("v")))
+
+
 def matrix_row_sums(cells: DataFrame) -> DataFrame:
     """(matrix, i, total): sum of the stored values of each row of each matrix."""
     return (cells.where(F.col("v").isNotNull()).groupBy("matrix", "i")

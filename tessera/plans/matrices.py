@@ -35,13 +35,13 @@ def matrix_multiply_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def matrix_add_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M + P, a missing cell counting as zero, in (i, j) order."""
-    return mx.matrix_add(_m(spark, data_dir, "M"), _m(spark, data_dir, "P")).orderBy("i", "j")
+    """M + P, a missing cell counting as zero, in (i, j) order (one scan)."""
+    return mx.sum_named_matrices(matrix_cells(spark, data_dir), ["M", "P"]).orderBy("i", "j")
 
 
 def matrix_add_transposed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M + N transposed, in (i, j) order."""
-    return mx.matrix_add_transposed(_m(spark, data_dir, "M"), _m(spark, data_dir, "N")).orderBy("i", "j")
+    """M + N transposed, in (i, j) order (one scan)."""
+    return mx.sum_named_matrices(matrix_cells(spark, data_dir), ["M", "N"], transposed=("N",)).orderBy("i", "j")
 
 
 def matrix_add_inner(spark: SparkSession, data_dir: str) -> DataFrame:
