@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from tessera.functions.encoding import least_of
 from tessera.operators.relational import BROADCAST_ROW_LIMIT
 from tessera.session import HadoopFS, new_run_dir
-from tessera.sources.snapshot import completed_rounds, materialize, read_snapshot, round_path, snapshot_state
+from tessera.sources.snapshot import completed_rounds, materialize, read_snapshot, snapshot_state
 
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"

@@ -7,7 +7,6 @@ with a NULL value are ignored unless a query says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import matrix as mx
 from tessera.session import new_run_dir

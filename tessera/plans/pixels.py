@@ -20,12 +20,11 @@ import logging
 import sys
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, IntegerType, StructField, StructType
 
-from tessera.functions.encoding import (comma_text, offset_decode, offset_encode,
-                                        tuple_text)
+from tessera.functions.encoding import offset_decode, offset_encode, tuple_text
 from tessera.functions.parsing import is_valid_pixel, pixel_channels, valid_pixel_values
 from tessera.operators.histogram import (channel_histogram, column_histogram,
                                          merge_histograms, unpivot_channels)

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tessera.functions.parsing import is_valid_pixel
 from tessera.operators.histogram import channel_histogram
-from tessera.session import new_run_dir, stream_source
+from tessera.session import HadoopFS, new_run_dir, stream_source
 from tessera.sources import pixels as px
 from tessera.sources.tables import table_path
 
@@ -40,19 +40,35 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _overwrite_each_batch(path: str):
+def _write_version(table_dir: str):
+    """foreachBatch writer: the complete histogram as version ``batch=<id>``.
+
+    A batch replayed after a failure rewrites its own version, and a
+    half-written version is never read (it lacks its ``_SUCCESS`` file).
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
     return write
 
 
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest complete version under ``table_dir``, if any."""
+    fs = HadoopFS(spark)
+    done = []
+    for name in fs.list_dirs(table_dir):
+        if name.startswith("batch=") and fs.exists(f"{table_dir}/{name}/_SUCCESS"):
+            done.append(int(name.split("=", 1)[1]))
+    return f"{table_dir}/batch={max(done)}" if done else None
+
+
 def run_histogram_stream(spark: SparkSession, source: str, out_dir: str,
                          by_capture_day: bool = False, files_per_batch: int | None = None) -> DataFrame:
     """Process everything available under ``source`` and stop; return the histogram.
 
-    ``out_dir`` holds the histogram table (``hist``), the quarantined lines
-    (``quarantine``) and the two checkpoints.  Running again with the same
-    ``out_dir`` after more files land continues where the last run stopped.
+    ``out_dir`` holds the histogram table (``hist``, one complete version per
+    batch), the quarantined lines (``quarantine``) and the two checkpoints.
+    Running again with the same ``out_dir`` after more files land continues
+    where the last run stopped.
     """
     lines = read_pixel_stream(spark, source, files_per_batch)
     valid = px.valid_pixels(lines, keep=("captured_at",))
@@ -63,7 +79,7 @@ def run_histogram_stream(spark: SparkSession, source: str, out_dir: str,
         hist = channel_histogram(valid)
     agg = (hist.writeStream.outputMode("complete")
            .option("checkpointLocation", f"{out_dir}/_checkpoint_hist")
-           .foreachBatch(_overwrite_each_batch(f"{out_dir}/hist"))
+           .foreachBatch(_write_version(f"{out_dir}/hist"))
            .trigger(availableNow=True).start())
     bad = (lines.where(~is_valid_pixel("line")).select("file_name", "line_no", "line", "loaded_at")
            .writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
@@ -71,7 +87,11 @@ def run_histogram_stream(spark: SparkSession, source: str, out_dir: str,
            .trigger(availableNow=True).start())
     agg.awaitTermination()
     bad.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/hist")
+    latest = latest_version(spark, f"{out_dir}/hist")
+    schema = hist.schema
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(latest)
 
 
 def pixel_histogram_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
