@@ -375,10 +375,20 @@ def _both_ways(e: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _fingerprint(d: DataFrame) -> tuple[int, int]:
-    row = d.agg(F.count(F.lit(1)).alias("n"),
-                F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
-    return int(row["n"]), int(row["h"] or 0)
+def _is_star_forest(d: DataFrame) -> bool:
+    """True when every vertex with a smaller neighbour has exactly one, and
+    that neighbour has no smaller neighbour itself.
+
+    Then every component of ``d`` is a star whose centre is its least id.
+    Both checks stop at the first offending row.
+    """
+    lower = d.where(F.col("v") < F.col("u"))
+    centres_needed = lower.select(F.col("u").alias("v")).distinct()
+    pointing_at_leaf = lower.join(centres_needed, "v", "left_semi").limit(1).count()
+    if pointing_at_leaf:
+        return False
+    several = lower.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return several.limit(1).count() == 0
 
 
 def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: int = 200,
@@ -387,26 +397,23 @@ def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: i
 
     Alternates the large-star and small-star steps of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", SoCC 2014) until the
-    edge set stops changing; that takes O(log^2 n) rounds rather than the
-    diameter, so long chains converge quickly.  The final edges form stars
-    around each component's least id.
+    edges form stars around each component's least id; that takes
+    O(log^2 n) rounds rather than the graph diameter, so long chains
+    converge quickly.
 
     Each iteration's edges are written under ``work`` (a fresh folder in
     the shared work folder by default) and read back, which cuts the
     lineage with a single computation per iteration.  The joins on a vertex
-    are shuffled; adaptive execution splits the partitions of very high
-    degree vertices, and the per-vertex minimums are partial aggregates.
+    are shuffled, so adaptive execution can split the partitions of very
+    high degree vertices; the per-vertex minimums are partial aggregates.
     """
     spark = arcs.sparkSession
     work = work or new_run_dir(spark, "components")
     d = snapshot_state(_undirected(arcs), work, 0)
-    prev = _fingerprint(d)
     for it in range(1, max_iterations + 1):
-        d = snapshot_state(_small_star(_large_star(d)), work, it)
-        cur = _fingerprint(d)
-        if cur == prev:
+        if _is_star_forest(d):
             break
-        prev = cur
+        d = snapshot_state(_small_star(_large_star(d)), work, it)
     else:
         raise RuntimeError("connected components did not converge")
     centre = d.where(F.col("v") < F.col("u")).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("c"))
