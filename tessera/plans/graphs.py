@@ -213,6 +213,11 @@ def graph_components_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.connected_components(vertices, arcs)
 
 
+def component_sizes_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(label, size) of every true component, in label order."""
+    return g.component_sizes(graph_components_converged(spark, data_dir))
+
+
 def graph_largest_components(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` largest true components; ties to the smaller label."""
     sizes = (graph_components_converged(spark, data_dir).groupBy("label")

@@ -190,6 +190,29 @@ def pixel_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("loaded_at").alias("last_loaded"))
 
 
+# Intensity range a pixel value is expected to lie in (inclusive).
+INTENSITY_MIN, INTENSITY_MAX = 0, 255
+
+
+def pixel_out_of_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file with any: valid lines whose intensities leave the 0-255 range.
+
+    Columns: file_name, lines (valid lines with at least one out-of-range
+    field), red, green, blue (how many of those lines have that field out of
+    range), lowest and highest out-of-range value.  Validation keeps such
+    values, so this report is where they surface.
+    """
+    valid = px.valid_pixels(pixel_lines(spark, data_dir), keep=("file_name",))
+    out = {c: (F.col(c) < INTENSITY_MIN) | (F.col(c) > INTENSITY_MAX) for c in ("red", "green", "blue")}
+    bad_values = [F.when(out[c], F.col(c)) for c in out]
+    flagged = valid.where(out["red"] | out["green"] | out["blue"])
+    return flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.sum(out[c].cast("bigint")).alias(c) for c in out],
+        F.least(*[F.min(v) for v in bad_values]).alias("lowest"),
+        F.greatest(*[F.max(v) for v in bad_values]).alias("highest"))
+
+
 def pixel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel lines that fail validation, unchanged, repeats included."""
     return px.pixel_quarantine(pixel_lines(spark, data_dir))

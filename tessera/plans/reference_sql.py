@@ -136,6 +136,21 @@ SELECT file_name, count(*) AS rows,
        min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
 FROM lenient GROUP BY file_name"""
 
+PIXEL_OUT_OF_RANGE_REPORT = f"""WITH {_VALID},
+flagged AS (
+  SELECT file_name, red, green, blue,
+         (red < 0 OR red > 255) AS r_out, (green < 0 OR green > 255) AS g_out,
+         (blue < 0 OR blue > 255) AS b_out
+  FROM valid)
+SELECT file_name, count(*) AS lines,
+       sum(CAST(r_out AS BIGINT)) AS red, sum(CAST(g_out AS BIGINT)) AS green,
+       sum(CAST(b_out AS BIGINT)) AS blue,
+       least(min(CASE WHEN r_out THEN red END), min(CASE WHEN g_out THEN green END),
+             min(CASE WHEN b_out THEN blue END)) AS lowest,
+       greatest(max(CASE WHEN r_out THEN red END), max(CASE WHEN g_out THEN green END),
+                max(CASE WHEN b_out THEN blue END)) AS highest
+FROM flagged WHERE r_out OR g_out OR b_out GROUP BY file_name"""
+
 PIXEL_QUARANTINE = f"""WITH {_LENIENT}
 SELECT file_name, line_no, line, loaded_at FROM lenient
 WHERE NOT (line IS NOT NULL AND red IS NOT NULL AND green IS NOT NULL AND blue IS NOT NULL)"""
@@ -301,6 +316,9 @@ cc AS (SELECT id, min(r) AS label FROM reach GROUP BY id)"""
 
 GRAPH_COMPONENTS_CONVERGED = f"WITH RECURSIVE {_COMPONENTS} SELECT id, label FROM cc"
 
+COMPONENT_SIZES_CONVERGED = f"""WITH RECURSIVE {_COMPONENTS}
+SELECT label, count(*) AS size FROM cc GROUP BY label ORDER BY label"""
+
 GRAPH_LARGEST_COMPONENTS = f"""WITH RECURSIVE {_COMPONENTS},
 sizes AS (SELECT label, count(*) AS size FROM cc GROUP BY label)
 SELECT CAST(rank AS INTEGER) AS rank, label, size FROM (
