@@ -307,22 +307,36 @@ def min_id_or_label_rule(src: Column, dst: Column, src_label: Column, dst_label:
     return [(src < dst_label, src), (src_label < src, src_label)]
 
 
+def _with_source_labels(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
+    """(src, dst, src_label) for every arc, reading the bucketed arcs in place."""
+    copies = (_copies_per_piece(labels, prepared)
+              .repartition(prepared.partitions, "src", "piece").hint("shuffle_hash"))
+    return copies.join(prepared.arcs, ["src", "piece"]).select(
+        "src", "dst", F.col("label").alias("src_label"))
+
+
 def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule = min_id_or_label_rule,
-           max_rounds: int = 5, state_dir: str | None = None) -> DataFrame:
+           max_rounds: int = 5, state_dir: str | None = None, hot_degree: int | None = None) -> DataFrame:
     """Vertex-program iteration with a minimum merge and a minimum update.
 
     Each round evaluates ``send`` on every arc's triplet, keeps for every
     receiver the least message and lowers its label to it.  It stops after
-    ``max_rounds`` rounds or as soon as a round sends nothing.  Labels are
-    written per round under ``state_dir`` to cut the lineage.
+    ``max_rounds`` rounds or as soon as a round sends nothing.
+
+    The arcs are prepared once as for label spreading (split hot sources,
+    bucketed by source), so the source labels reach the arcs without moving
+    them; the target labels are joined on a shuffle that adaptive execution
+    can split for very popular targets.  Messages are pre-aggregated before
+    their shuffle, and labels are written per round under ``state_dir``.
     """
     spark = vertices.sparkSession
     state_dir = state_dir or new_run_dir(spark, "pregel")
     state = snapshot_state(vertices.select("id", "label"), state_dir, 0)
-    arcs = arcs.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = prepare_arcs(arcs, hot_degree)
     try:
         for rnd in range(1, max_rounds + 1):
-            trip = attach_ends(arcs, state)
+            trip = _with_source_labels(state, prepared).join(
+                state.select(F.col("id").alias("dst"), F.col("label").alias("dst_label")), "dst")
             branches = send(F.col("src"), F.col("dst"), F.col("src_label"), F.col("dst_label"))
             any_true = F.lit(False)
             value = None
@@ -330,7 +344,7 @@ def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule = min_id_or_labe
                 any_true = any_true | F.coalesce(cond, F.lit(False))
                 value = F.when(cond, val) if value is None else value.when(cond, val)
             msgs = (trip.where(any_true).select(F.col("dst").alias("id"), value.alias("msg"))
-                    .groupBy("id").agg(F.min("msg").alias("msg"), F.count(F.lit(1)).alias("n")))
+                    .groupBy("id").agg(F.min("msg").alias("msg")))
             msgs = materialize(msgs, "pregel-messages")
             if msgs.limit(1).count() == 0:
                 break
@@ -338,7 +352,7 @@ def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule = min_id_or_labe
                    .select("id", F.least("label", "msg").alias("label")))
             state = snapshot_state(nxt, state_dir, rnd)
     finally:
-        arcs.unpersist()
+        prepared.release()
     return state
 
 
