@@ -192,9 +192,9 @@ def graph_sizes_endpoints_job(spark: SparkSession, data_dir: str, rounds: int =
     _, sizes = _sizes_job(spark, data_dir, g.ENDPOINTS, rounds, None, None)
     sizes = materialize(sizes, "group-sizes")
     out = stream or sys.stdout
-    for row in sizes.select(space_text(["label", "size"])).toLocalIterator():
+    for row in sizes.orderBy("label").select(space_text(["label", "size"])).toLocalIterator():
         print(row[0], file=out)
-    return sizes
+    return sizes.orderBy("label")
 
 
 def resume_sizes_job(spark: SparkSession, data_dir: str, state_dir: str, out_dir: str,

@@ -120,3 +120,13 @@ def test_malformed_adjacency_lines(spark, tmp_path):
     assert parsed == [(1, (2,)), (3, (4, 5)), (7, (8,)), (9, (10, -11))]
     bad = sorted(r["line_no"] for r in graphs.graph_quarantine(spark, d).collect())
     assert bad == [3, 4, 5, 6, 9, 10, 11, 12]
+
+
+def test_endpoint_sizes_printed_in_label_order(spark, tmp_path):
+    import io
+    lines = ["40,41", "2,3", "15,16", "7,8", "30,31,32"]
+    d = write_tables(spark, str(tmp_path), adjacency_lines=adjacency_rows(lines))
+    buf = io.StringIO()
+    graphs.graph_sizes_endpoints_job(spark, d, stream=buf)
+    printed = buf.getvalue().split("\n")[:-1]
+    assert printed == ["2 2", "7 2", "15 2", "30 3", "40 2"]
