@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 from tessera.functions.encoding import least_of
 from tessera.operators.relational import BROADCAST_ROW_LIMIT
 from tessera.session import HadoopFS, new_run_dir
-from tessera.sources.snapshot import completed_rounds, materialize, read_snapshot, snapshot_state
+from tessera.sources.snapshot import (completed_rounds, materialize, read_snapshot, round_path,
+                                      snapshot_state)
 
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
@@ -424,10 +425,14 @@ def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: i
     spark = arcs.sparkSession
     work = work or new_run_dir(spark, "components")
     d = snapshot_state(_undirected(arcs), work, 0)
+    fs = HadoopFS(spark)
     for it in range(1, max_iterations + 1):
         if _is_star_forest(d):
             break
         d = snapshot_state(_small_star(_large_star(d)), work, it)
+        # The previous iteration's folder was written above by this call and
+        # is fully consumed once the next one exists.
+        fs.delete_own(round_path(work, it - 1))
     else:
         raise RuntimeError("connected components did not converge")
     centre = d.where(F.col("v") < F.col("u")).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("c"))

@@ -73,7 +73,7 @@ def test_resume_after_stop_matches_unbroken_run(spark, data_root, tmp_path):
         assert resumed == whole
 
 
-def test_pregel_with_reference_rule_equals_endpoint_policy(spark, data_root):
+def test_pregel_with_id_or_label_rule_equals_endpoint_policy(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert sorted(graphs.pregel_min_label(spark, d).collect()) == sorted(
         graphs.graph_labels_endpoints(spark, d).collect())
