@@ -3,7 +3,7 @@
 The offset code packs a channel number and an intensity into one integer
 (``value + 10000 * channel``).  Decoding divides by 10000 but takes the
 remainder modulo 1000, so it only inverts the code for values 0-999; the
-lossy cases are part of the contract and are kept on purpose.
+lossy cases are part of the defined behaviour and are kept on purpose.
 """
 
 from __future__ import annotations
