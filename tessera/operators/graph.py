@@ -38,8 +38,8 @@ from pyspark.sql import functions as F
 from tessera.functions.encoding import least_of
 from tessera.operators.relational import BROADCAST_ROW_LIMIT
 from tessera.session import HadoopFS, new_run_dir
-from tessera.sources.snapshot import (completed_rounds, materialize, read_snapshot, round_path,
-                                      snapshot_state)
+from tessera.sources.snapshot import (bucketed_snapshot, completed_rounds, materialize, read_snapshot,
+                                      round_path, snapshot_state)
 
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
@@ -214,7 +214,9 @@ def propagate_step(labels: DataFrame, prepared: PreparedArcs, allow_new: bool =
     """
     msgs = messages_min(senders if senders is not None else labels, prepared)
     how = "full_outer" if allow_new else "left"
-    joined = labels.select("id", "label").join(msgs, "id", how)
+    # Messages (at most one per receiving vertex) are the hashed side, so the
+    # state is streamed through without being sorted.
+    joined = labels.select("id", "label").join(msgs.hint("shuffle_hash"), "id", how)
     new_label = F.least(F.col("label"), F.col("msg"))
     changed = F.col("label").isNull() | (F.col("msg") < F.col("label"))
     return joined.select("id", new_label.alias("label"), F.coalesce(changed, F.lit(False)).alias("changed"))
@@ -235,13 +237,26 @@ def spread_labels(adj: DataFrame, policy: str = ADOPT, rounds: int = 5,
                       heads without neighbours are not vertices.
 
     Every round is written under ``state_dir/round=<n>`` (round 0 holds
-    the seeds).  If ``state_dir`` already holds completed rounds, the job
-    resumes after the last one.  ``stop_after`` ends the run early after
-    that round, leaving the state for a later resume.  The parsed lines are
-    persisted for the duration of the run, so the input is parsed once.
+    the seeds), bucketed by vertex id with as many buckets as the message
+    shuffle has partitions, so merging the next round's messages into it
+    reads the state in place.  If ``state_dir`` already holds completed
+    rounds, the job resumes after the last one.  ``stop_after`` ends the run
+    early after that round, leaving the state for a later resume.  The
+    parsed lines are persisted for the duration of the run, so the input is
+    parsed once.
     """
     spark = adj.sparkSession
     state_dir = state_dir or new_run_dir(spark, f"labels-{policy}")
+    buckets = _shuffle_partitions(spark)
+    tables = f"tessera_state_{uuid.uuid4().hex[:12]}"
+    registered: list[str] = []
+
+    def save(df: DataFrame, rnd: int) -> DataFrame:
+        name = f"{tables}_r{rnd}"
+        out = bucketed_snapshot(df, state_dir, rnd, "id", buckets, name)
+        registered.append(name)
+        return out
+
     adj = adj.select("id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         seeds, arcs = seeds_and_arcs(adj, policy)
@@ -251,20 +266,25 @@ def spread_labels(adj: DataFrame, policy: str = ADOPT, rounds: int = 5,
             state = read_snapshot(spark, state_dir, start, STATE_SCHEMA)
         else:
             start = 0
-            state = snapshot_state(seeds.select("id", "label", F.lit(True).alias("changed")), state_dir, 0)
+            state = save(seeds.select("id", "label", F.lit(True).alias("changed")), 0)
         last = rounds if stop_after is None else min(rounds, stop_after)
         if start < last:
-            prepared = prepare_arcs(arcs, hot_degree)
+            prepared = prepare_arcs(arcs, hot_degree, buckets)
             try:
                 for rnd in range(start + 1, last + 1):
                     senders = state.where("changed").select("id", "label")
                     step = propagate_step(state, prepared, allow_new=(policy == ADOPT), senders=senders)
-                    state = snapshot_state(step, state_dir, rnd)
+                    state = save(step, rnd)
             finally:
                 prepared.release()
     finally:
         adj.unpersist()
-    return state.select("id", "label")
+    result = read_snapshot(spark, state_dir, max(completed_rounds(spark, state_dir)), STATE_SCHEMA)
+    for name in registered:
+        # Only the catalog entries are dropped; the round folders stay for
+        # resuming and for reading snapshots.
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    return result.select("id", "label")
 
 
 def labels_per_line(adj: DataFrame, labels: DataFrame) -> DataFrame:

@@ -29,6 +29,22 @@ def snapshot_state(df: DataFrame, base: str, rnd: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed_snapshot(df: DataFrame, base: str, rnd: int, key: str, buckets: int,
+                      table: str) -> DataFrame:
+    """Write ``df`` as round ``rnd`` under ``base``, bucketed by ``key``.
+
+    The files are ordinary Parquet in the round's folder (so resuming and
+    reading snapshots work as for :func:`snapshot_state`), registered as
+    table ``table`` with ``buckets`` buckets.  A later join or aggregate on
+    ``key`` with the same partition count reads the round in place instead
+    of shuffling it.
+    """
+    path = round_path(base, rnd)
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def completed_rounds(spark: SparkSession, base: str) -> list[int]:
     """Rounds under ``base`` whose snapshot finished writing, ascending."""
     fs = HadoopFS(spark)
