@@ -67,3 +67,31 @@ def test_top_n_per_group_breaks_ties(spark):
     df = spark.createDataFrame([(1, 5, 10), (1, 3, 10), (1, 4, 7), (2, 1, 1)], "g INT, k INT, c INT")
     got = sorted(tuple(r) for r in top_n_per_group(df, ["g"], [F.desc("c"), F.asc("k")], 2).collect())
     assert got == [(1, 3, 10, 1), (1, 5, 10, 2), (2, 1, 1, 1)]
+
+
+def test_group_helpers(spark):
+    from pyspark.sql import functions as F
+    from tessera.operators import relational as rel
+    df = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 5.0), (None, 1.0)], "k INT, v DOUBLE")
+    assert sorted(map(tuple, rel.group_count(df, ["k"]).collect()), key=repr) == sorted(
+        [(1, 2), (2, 1), (None, 1)], key=repr)
+    assert dict(map(tuple, rel.group_sum(df, ["k"], "v").collect())) == {1: 5.0, 2: 5.0, None: 1.0}
+    assert dict(map(tuple, rel.group_min(df, ["k"], "v").collect())) == {1: 2.0, 2: 5.0, None: 1.0}
+    assert dict(map(tuple, rel.group_average(df, ["k"], "v").collect())) == {1: 2.5, 2: 5.0, None: 1.0}
+    branches = [(F.col("v") > 4, F.lit("big")), (F.col("v") > 2, F.lit("mid"))]
+    assert sorted(r[0] for r in rel.emit_when(df, branches, "size").collect()) == ["big", "mid"]
+
+
+def test_union_by_position_and_nesting(spark):
+    from tessera.operators import relational as rel
+    a = spark.createDataFrame([(1, 10)], "r INT, red BIGINT")
+    b = spark.createDataFrame([(2, 20)], "g INT, green BIGINT")
+    u = rel.union_all(a, b)
+    assert u.columns == ["r", "red"] and sorted(map(tuple, u.collect())) == [(1, 10), (2, 20)]
+    nested = rel.nest_columns(a, "px", ["r", "red"])
+    assert nested.select("px.red").collect()[0][0] == 10
+    bags = rel.group_to_bag(spark.createDataFrame([(1, "x", "a"), (1, "y", "b"), (2, "z", None)],
+                                                  "k INT, e STRING, f STRING"), ["k"], ["e", "f"], pieces=3)
+    flat = sorted(map(tuple, rel.flatten_bag(bags).collect()), key=repr)
+    assert flat == sorted([(1, "x", "a"), (1, "y", "b"), (2, "z", None)], key=repr)
+    assert rel.sort_rows(u, ["red"]).collect()[0]["red"] == 10
