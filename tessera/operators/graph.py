@@ -13,15 +13,16 @@ Bounded label spreading
 How a round is executed
     The arc table never changes, so it is prepared once: sources with a very
     high out-degree are split into several *pieces* (a salt taken from a hash
-    of the target), the arcs are hash-partitioned by (src, piece) and kept
-    persisted.  Per round only the vertices whose label changed in the last
-    round send; their label rows are copied once per piece of their source
-    and shuffled to the arc partitions, so the join reads the arcs in place.
-    Messages are pre-aggregated (``min``) inside each task before the
-    shuffle by target, so a vertex that many others point at receives one
-    row per task, not one per arc.  Each round's labels are written to their
-    own folder and read back, which bounds the plan, survives executor loss
-    and lets a stopped job resume.
+    of the target) and the arcs are written as a table bucketed by
+    (src, piece).  Per round only the vertices whose label changed in the
+    last round send; their label rows are copied once per piece of their
+    source and shuffled to the arc buckets, so the join reads the arcs in
+    place.  Messages are pre-aggregated (``min``) inside each task before
+    the shuffle by target, so a vertex that many others point at receives
+    one row per task, not one per arc.  Each round's labels are written to
+    their own folder, bucketed by vertex id, so the next merge of messages
+    reads them in place; the folders bound the plan, survive executor loss
+    and let a stopped job resume.
 """
 
 from __future__ import annotations
@@ -404,10 +405,13 @@ def _small_star(d: DataFrame) -> DataFrame:
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
-    e = e.where(F.col("a") != F.col("b"))
-    return (e.select(F.col("a").alias("u"), F.col("b").alias("v"))
-            .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-            .distinct())
+    """Edges (a, b) in both orientations as (u, v), without loops or repeats.
+
+    One generator emits both orientations, so the plan producing ``e`` runs once.
+    """
+    both = F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
+                   F.struct(F.col("b").alias("u"), F.col("a").alias("v")))
+    return e.where(F.col("a") != F.col("b")).select(F.inline(both)).distinct()
 
 
 def _is_star_forest(d: DataFrame) -> bool:
