@@ -280,7 +280,8 @@ def spread_labels(adj: DataFrame, policy: str = ADOPT, rounds: int = 5,
                 prepared.release()
     finally:
         adj.unpersist()
-    result = read_snapshot(spark, state_dir, max(completed_rounds(spark, state_dir)), STATE_SCHEMA)
+    final_round = max(r for r in completed_rounds(spark, state_dir) if r <= last)
+    result = read_snapshot(spark, state_dir, final_round, STATE_SCHEMA)
     for name in registered:
         # Only the catalog entries are dropped; the round folders stay for
         # resuming and for reading snapshots.

@@ -167,19 +167,35 @@ def graph_sizes_adopt_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Group sizes under the adopt policy, written as ``label<TAB>size`` lines.
 
     Rounds are saved under ``state_dir`` (a fresh folder by default) and the
-    malformed lines under ``<state_dir>-quarantine``.  The output folder is
-    overwritten, so a rerun after a stop replaces a partial result.
+    malformed lines under ``<state_dir>-quarantine``.  The sizes go to
+    ``out_dir`` when given (it must not exist); otherwise each attempt writes
+    a new ``<state_dir>/sizes/attempt=<n>`` folder, so a rerun after a stop
+    supersedes a partial result without deleting anything.
     """
-    out = out_dir or new_run_dir(spark, "graph-sizes-adopt")
-    _, sizes = _sizes_job(spark, data_dir, g.ADOPT, rounds, state_dir, None)
-    write_lines(sizes.select(key_value_text(F.col("label"), F.col("size")).alias("value")), out,
-                mode="overwrite")
+    run = state_dir or new_run_dir(spark, "graph-adopt")
+    out = out_dir or _next_attempt(spark, f"{run}/sizes")
+    _, sizes = _sizes_job(spark, data_dir, g.ADOPT, rounds, run, None)
+    write_lines(sizes.select(key_value_text(F.col("label"), F.col("size")).alias("value")), out)
     text = spark.read.text(out)
     parts = F.split("value", "\t")
     return (text.select(F.get(parts, 0).cast("bigint").alias("label"),
                         F.get(parts, 1).cast("bigint").alias("size")).orderBy("label"))
 
 
+def _next_attempt(spark: SparkSession, base: str) -> str:
+    """``base/attempt=<n>`` with n one past the highest existing attempt."""
+    seen = [int(d.split("=", 1)[1]) for d in HadoopFS(spark).list_dirs(base)
+            if d.startswith("attempt=") and d.split("=", 1)[1].isdigit()]
+    return f"{base}/attempt={max(seen, default=0) + 1}"
+
+
+def latest_sizes(spark: SparkSession, state_dir: str) -> str | None:
+    """Folder of the newest sizes attempt written under ``state_dir``."""
+    seen = [int(d.split("=", 1)[1]) for d in HadoopFS(spark).list_dirs(f"{state_dir}/sizes")
+            if d.startswith("attempt=") and d.split("=", 1)[1].isdigit()]
+    return f"{state_dir}/sizes/attempt={max(seen)}" if seen else None
+
+
 def graph_sizes_declared_job(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Group sizes under the declared policy, counting a head once per line."""
     _, sizes = _sizes_job(spark, data_dir, g.DECLARED, rounds, None, None)
@@ -197,10 +213,15 @@ def graph_sizes_endpoints_job(spark: SparkSession, data_dir: str, rounds: int =
     return sizes.orderBy("label")
 
 
-def resume_sizes_job(spark: SparkSession, data_dir: str, state_dir: str, out_dir: str,
+def resume_sizes_job(spark: SparkSession, data_dir: str, state_dir: str,
                      rounds: int = ROUNDS) -> DataFrame:
-    """Continue an adopt-policy sizes job from the last round saved in ``state_dir``."""
-    return graph_sizes_adopt_job(spark, data_dir, out_dir=out_dir, rounds=rounds, state_dir=state_dir)
+    """Continue an adopt-policy sizes job from the last round saved in ``state_dir``.
+
+    Only the rounds after the last completed one run; the sizes are written
+    as a new attempt under ``state_dir/sizes``, superseding any earlier one
+    (:func:`latest_sizes` finds the newest).
+    """
+    return graph_sizes_adopt_job(spark, data_dir, rounds=rounds, state_dir=state_dir)
 
 
 # ----------------------------------------------------- true components

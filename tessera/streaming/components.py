@@ -9,43 +9,36 @@ so far, because every stored label is the least id of its component.  The
 work per batch is the batch's arcs plus one pass over the stored labels
 with a (size-checked, broadcast) mapping.
 
-The labels are written as one version per batch id, so a batch replayed
-after a failure rewrites the same version and a restart resumes from the
-last committed batch without losing arcs.
+The labels are written as a new version folder per batch attempt, so a
+batch replayed after a failure writes the same rows again, nothing is
+overwritten, and a restart resumes from the last committed batch without
+losing arcs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators import graph as g
 from tessera.operators.relational import broadcast_if_small
-from tessera.session import HadoopFS, new_run_dir, stream_source
+from tessera.session import new_run_dir, stream_source
 from tessera.sources.adjacency import scan_adjacency
 from tessera.sources.snapshot import materialize
 from tessera.sources.tables import table_path
+from tessera.streaming.histogram import completed_versions, latest_version
 
 ADJACENCY_LINES_SCHEMA = StructType([StructField("file_name", StringType()),
                                      StructField("line_no", LongType()),
                                      StructField("line", StringType())])
 
 
-def _versions(spark: SparkSession, state: str) -> list[int]:
-    fs = HadoopFS(spark)
-    out = []
-    for name in fs.list_dirs(state):
-        if name.startswith("batch="):
-            v = int(name.split("=", 1)[1])
-            if fs.exists(f"{state}/{name}/_SUCCESS"):
-                out.append(v)
-    return sorted(out)
-
-
 def latest_labels(spark: SparkSession, state: str) -> DataFrame | None:
-    done = _versions(spark, state)
-    return spark.read.parquet(f"{state}/batch={done[-1]}") if done else None
+    latest = latest_version(spark, state)
+    return spark.read.schema("id BIGINT, label BIGINT").parquet(latest) if latest else None
 
 
 def merge_batch(prev: DataFrame | None, batch_lines: DataFrame) -> DataFrame:
@@ -77,10 +70,9 @@ def merge_batch(prev: DataFrame | None, batch_lines: DataFrame) -> DataFrame:
 def _update(state: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_versions = [v for v in _versions(spark, state) if v < batch_id]
-        prev = (spark.read.schema("id BIGINT, label BIGINT").parquet(f"{state}/batch={prev_versions[-1]}")
-                if prev_versions else None)
-        merge_batch(prev, batch).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        earlier = [path for bid, path in completed_versions(spark, state) if bid < batch_id]
+        prev = spark.read.schema("id BIGINT, label BIGINT").parquet(earlier[-1]) if earlier else None
+        merge_batch(prev, batch).write.parquet(f"{state}/batch={batch_id}-{uuid.uuid4().hex[:8]}")
     return process
 
 

@@ -11,6 +11,8 @@ through a second, append-only query with its own checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -41,24 +43,32 @@ def utc_day(ts: str) -> F.Column:
 
 
 def _write_version(table_dir: str):
-    """foreachBatch writer: the complete histogram as version ``batch=<id>``.
+    """foreachBatch writer: the complete histogram as a new version folder.
 
-    A batch replayed after a failure rewrites its own version, and a
-    half-written version is never read (it lacks its ``_SUCCESS`` file).
+    Each attempt at a batch writes ``batch=<id>-<token>``; a batch replayed
+    after a failure writes another folder with the same id and the same
+    rows, and a half-written folder is never read (it lacks ``_SUCCESS``).
+    Nothing is overwritten or deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        batch.write.parquet(f"{table_dir}/batch={batch_id}-{uuid.uuid4().hex[:8]}")
     return write
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest complete version under ``table_dir``, if any."""
+def completed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of every complete version under ``table_dir``, ascending."""
     fs = HadoopFS(spark)
-    done = []
+    out = []
     for name in fs.list_dirs(table_dir):
         if name.startswith("batch=") and fs.exists(f"{table_dir}/{name}/_SUCCESS"):
-            done.append(int(name.split("=", 1)[1]))
-    return f"{table_dir}/batch={max(done)}" if done else None
+            out.append((int(name.split("=", 1)[1].split("-", 1)[0]), f"{table_dir}/{name}"))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest complete version under ``table_dir``, if any."""
+    done = completed_versions(spark, table_dir)
+    return done[-1][1] if done else None
 
 
 def run_histogram_stream(spark: SparkSession, source: str, out_dir: str,

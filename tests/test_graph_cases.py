@@ -130,3 +130,26 @@ def test_endpoint_sizes_printed_in_label_order(spark, tmp_path):
     graphs.graph_sizes_endpoints_job(spark, d, stream=buf)
     printed = buf.getvalue().split("\n")[:-1]
     assert printed == ["2 2", "7 2", "15 2", "30 3", "40 2"]
+
+
+def test_sizes_job_attempts_supersede_without_deleting(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.001"
+    state = str(tmp_path / "state")
+    first = sorted(map(tuple, graphs.graph_sizes_adopt_job(spark, d, state_dir=state).collect()))
+    again = sorted(map(tuple, graphs.resume_sizes_job(spark, d, state_dir=state).collect()))
+    assert first == again
+    assert graphs.latest_sizes(spark, state).endswith("attempt=2")
+    assert (tmp_path / "state" / "sizes" / "attempt=1").is_dir()
+
+
+def test_resume_skips_a_half_written_round(spark, data_root, tmp_path):
+    import os
+    d = f"{data_root}/sf0.001"
+    adj = graphs.parsed(spark, d)
+    whole = sorted(g.spread_labels(adj, g.ADOPT, 5).collect())
+    state = str(tmp_path / "state")
+    g.spread_labels(adj, g.ADOPT, 5, state_dir=state, stop_after=2)
+    # A stop while round 3 was being written leaves a folder without _SUCCESS.
+    os.makedirs(os.path.join(state, "round=3"))
+    open(os.path.join(state, "round=3", "part-00000.parquet"), "wb").close()
+    assert sorted(g.spread_labels(adj, g.ADOPT, 5, state_dir=state).collect()) == whole
