@@ -42,6 +42,10 @@ from tessera.session import HadoopFS, new_run_dir
 from tessera.sources.snapshot import (bucketed_snapshot, completed_rounds, materialize, read_snapshot,
                                       round_path, snapshot_state)
 
+# Fewest edges at which a component-finding vertex is treated as a hub; one
+# task handles fewer edges than this comfortably.
+HUB_EDGE_FLOOR = 1_000_000
+
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
 
@@ -388,11 +392,30 @@ def _undirected(arcs: DataFrame) -> DataFrame:
     return arcs.where(F.col("src") != F.col("dst")).select(F.inline(both)).distinct()
 
 
-def _large_star(d: DataFrame) -> DataFrame:
-    """Connect every neighbour larger than u to the least of u's closed neighbourhood."""
-    mins = d.groupBy("u").agg(F.min("v").alias("m"))
-    out = (d.where(F.col("v") > F.col("u")).join(mins, "u")
-           .select(F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b")))
+def _large_star(d: DataFrame, heavy_degree: int | None) -> DataFrame:
+    """Connect every neighbour larger than u to the least of u's closed neighbourhood.
+
+    When ``heavy_degree`` is set, vertices with more edges than that
+    (component centres grow into such hubs) have their minimum broadcast,
+    after counting them, and joined where their edges already are; the
+    other vertices join on a shuffle.  No task has to hold a hub's edges.
+    """
+    upper = d.where(F.col("v") > F.col("u"))
+    if heavy_degree is None:
+        mins = d.groupBy("u").agg(F.min("v").alias("m"))
+        joined = upper.join(mins, "u")
+    else:
+        mins = materialize(d.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n")),
+                           "star-minimums")
+        heavy = mins.where(F.col("n") > heavy_degree).select("u", "m")
+        n_heavy = heavy.count()
+        if 0 < n_heavy <= BROADCAST_ROW_LIMIT:
+            hb = F.broadcast(heavy)
+            light = upper.join(hb.select("u"), "u", "left_anti").join(mins.select("u", "m"), "u")
+            joined = light.unionByName(upper.join(hb, "u"))
+        else:
+            joined = upper.join(mins.select("u", "m"), "u")
+    out = joined.select(F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b"))
     return _both_ways(out)
 
 
@@ -420,19 +443,21 @@ def _is_star_forest(d: DataFrame) -> bool:
     that neighbour has no smaller neighbour itself.
 
     Then every component of ``d`` is a star whose centre is its least id.
-    Both checks stop at the first offending row.
+    The first check meets two distinct vertex sets (each de-duplicated
+    within tasks first, so a centre with many leaves is one row per task);
+    both checks stop at the first offending row.
     """
     lower = d.where(F.col("v") < F.col("u"))
-    centres_needed = lower.select(F.col("u").alias("v")).distinct()
-    pointing_at_leaf = lower.join(centres_needed, "v", "left_semi").limit(1).count()
-    if pointing_at_leaf:
+    targets = lower.select(F.col("v").alias("x")).distinct()
+    with_lower = lower.select(F.col("u").alias("x")).distinct()
+    if targets.join(with_lower, "x", "left_semi").limit(1).count():
         return False
     several = lower.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return several.limit(1).count() == 0
 
 
 def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: int = 200,
-                         work: str | None = None) -> DataFrame:
+                         work: str | None = None, heavy_degree: int | None = None) -> DataFrame:
     """(id, label): label is the least id of the vertex's undirected component.
 
     Alternates the large-star and small-star steps of Kiveris et al.
@@ -443,18 +468,25 @@ def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: i
 
     Each iteration's edges are written under ``work`` (a fresh folder in
     the shared work folder by default) and read back, which cuts the
-    lineage with a single computation per iteration.  The joins on a vertex
-    are shuffled, so adaptive execution can split the partitions of very
-    high degree vertices; the per-vertex minimums are partial aggregates.
+    lineage with a single computation per iteration.  Vertices with more
+    than ``heavy_degree`` edges (default: half a partition's fair share of
+    the edges, and at least ``HUB_EDGE_FLOOR``) are joined through a
+    counted broadcast instead of a shuffle; the per-vertex minimums are
+    partial aggregates.
     """
     spark = arcs.sparkSession
     work = work or new_run_dir(spark, "components")
     d = snapshot_state(_undirected(arcs), work, 0)
+    if heavy_degree is None:
+        edges = d.count()
+        heavy_degree = max(HUB_EDGE_FLOOR, math.ceil(edges / (2 * _shuffle_partitions(spark))))
+        if edges <= heavy_degree:
+            heavy_degree = None  # no vertex can be a hub; skip the per-iteration check
     fs = HadoopFS(spark)
     for it in range(1, max_iterations + 1):
         if _is_star_forest(d):
             break
-        d = snapshot_state(_small_star(_large_star(d)), work, it)
+        d = snapshot_state(_small_star(_large_star(d, heavy_degree)), work, it)
         # The previous iteration's folder was written above by this call and
         # is fully consumed once the next one exists.
         fs.delete_own(round_path(work, it - 1))
