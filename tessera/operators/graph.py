@@ -33,7 +33,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.encoding import least_of
@@ -42,10 +42,6 @@ from tessera.session import HadoopFS, new_run_dir
 from tessera.sources.snapshot import (bucketed_snapshot, completed_rounds, materialize, read_snapshot,
                                       round_path, snapshot_state)
 
-# Fewest edges at which a component-finding vertex is treated as a hub; one
-# task handles fewer edges than this comfortably.
-HUB_EDGE_FLOOR = 1_000_000
-
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
 
@@ -385,113 +381,63 @@ def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule = min_id_or_labe
 
 # ------------------------------------------------------ connected components
 
-def _undirected(arcs: DataFrame) -> DataFrame:
-    """Both orientations of every arc, without self loops or repeats (one scan)."""
-    both = F.array(F.struct(F.col("src").alias("u"), F.col("dst").alias("v")),
-                   F.struct(F.col("dst").alias("u"), F.col("src").alias("v")))
-    return arcs.where(F.col("src") != F.col("dst")).select(F.inline(both)).distinct()
+def _downhill(a: Column, b: Column) -> Column:
+    """The edge between two ids, from the larger end ``hi`` to the smaller ``lo``."""
+    return F.struct(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
 
 
-def _large_star(d: DataFrame, heavy_degree: int | None) -> DataFrame:
-    """Connect every neighbour larger than u to the least of u's closed neighbourhood.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than a vertex to the least of the vertex and its neighbours.
 
-    When ``heavy_degree`` is set, vertices with more edges than that
-    (component centres grow into such hubs) have their minimum broadcast,
-    after counting them, and joined where their edges already are; the
-    other vertices join on a shuffle.  No task has to hold a hub's edges.
+    Only a vertex's smaller neighbours can give a lesser end than itself, so
+    the least ends are a plain minimum.  They are stored before they are
+    joined: with two plain shuffles below it, adaptive execution can split
+    the join where a vertex has very many edges.
     """
-    upper = d.where(F.col("v") > F.col("u"))
-    if heavy_degree is None:
-        mins = d.groupBy("u").agg(F.min("v").alias("m"))
-        joined = upper.join(mins, "u")
-    else:
-        mins = materialize(d.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n")),
-                           "star-minimums")
-        heavy = mins.where(F.col("n") > heavy_degree).select("u", "m")
-        n_heavy = heavy.count()
-        if 0 < n_heavy <= BROADCAST_ROW_LIMIT:
-            hb = F.broadcast(heavy)
-            light = upper.join(hb.select("u"), "u", "left_anti").join(mins.select("u", "m"), "u")
-            joined = light.unionByName(upper.join(hb, "u"))
-        else:
-            joined = upper.join(mins.select("u", "m"), "u")
-    out = joined.select(F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b"))
-    return _both_ways(out)
-
+    least = materialize(edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m")), "least-ends")
+    return (edges.join(least, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct())
 
-def _small_star(d: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the least of them."""
-    lower = d.where(F.col("v") < F.col("u"))
-    mins = lower.groupBy("u").agg(F.min("v").alias("m"))
-    leaves = lower.join(mins, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = mins.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return _both_ways(leaves.unionByName(centre))
 
-
-def _both_ways(e: DataFrame) -> DataFrame:
-    """Edges (a, b) in both orientations as (u, v), without loops or repeats.
-
-    One generator emits both orientations, so the plan producing ``e`` runs once.
-    """
-    both = F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
-                   F.struct(F.col("b").alias("u"), F.col("a").alias("v")))
-    return e.where(F.col("a") != F.col("b")).select(F.inline(both)).distinct()
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a vertex and its smaller neighbours to the least of them."""
+    least = materialize(edges.groupBy("hi").agg(F.min("lo").alias("m")), "least-ends")
+    moved = edges.join(least, "hi").select(F.inline(F.array(
+        _downhill(F.col("lo"), F.col("m")), _downhill(F.col("hi"), F.col("m")))))
+    return moved.where("hi > lo").distinct()
 
 
-def _is_star_forest(d: DataFrame) -> bool:
-    """True when every vertex with a smaller neighbour has exactly one, and
-    that neighbour has no smaller neighbour itself.
-
-    Then every component of ``d`` is a star whose centre is its least id.
-    The first check meets two distinct vertex sets (each de-duplicated
-    within tasks first, so a centre with many leaves is one row per task);
-    both checks stop at the first offending row.
-    """
-    lower = d.where(F.col("v") < F.col("u"))
-    targets = lower.select(F.col("v").alias("x")).distinct()
-    with_lower = lower.select(F.col("u").alias("x")).distinct()
-    if targets.join(with_lower, "x", "left_semi").limit(1).count():
-        return False
-    several = lower.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return several.limit(1).count() == 0
-
-
-def connected_components(vertices: DataFrame, arcs: DataFrame, max_iterations: int = 200,
-                         work: str | None = None, heavy_degree: int | None = None) -> DataFrame:
+def connected_components(vertices: DataFrame, arcs: DataFrame, work: str | None = None) -> DataFrame:
     """(id, label): label is the least id of the vertex's undirected component.
 
     Alternates the large-star and small-star steps of Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", SoCC 2014) until the
-    edges form stars around each component's least id; that takes
-    O(log^2 n) rounds rather than the graph diameter, so long chains
-    converge quickly.
-
-    Each iteration's edges are written under ``work`` (a fresh folder in
-    the shared work folder by default) and read back, which cuts the
-    lineage with a single computation per iteration.  Vertices with more
-    than ``heavy_degree`` edges (default: half a partition's fair share of
-    the edges, and at least ``HUB_EDGE_FLOOR``) are joined through a
-    counted broadcast instead of a shuffle; the per-vertex minimums are
-    partial aggregates.
+    ("Connected Components in MapReduce and Beyond", SoCC 2014) until a pass
+    leaves the edges as they were; they then form stars around each
+    component's least id.  That takes O(log^2 n) passes rather than the
+    graph's diameter, so long chains converge quickly.
+
+    Each pass is written under ``work`` (a fresh folder in the shared work
+    folder by default) and read back, which cuts the lineage; its edge count
+    and checksum are gathered while it is written.
     """
-    spark = arcs.sparkSession
-    work = work or new_run_dir(spark, "components")
-    d = snapshot_state(_undirected(arcs), work, 0)
-    if heavy_degree is None:
-        edges = d.count()
-        heavy_degree = max(HUB_EDGE_FLOOR, math.ceil(edges / (2 * _shuffle_partitions(spark))))
-        if edges <= heavy_degree:
-            heavy_degree = None  # no vertex can be a hub; skip the per-iteration check
-    fs = HadoopFS(spark)
-    for it in range(1, max_iterations + 1):
-        if _is_star_forest(d):
-            break
-        d = snapshot_state(_small_star(_large_star(d, heavy_degree)), work, it)
-        # The previous iteration's folder was written above by this call and
-        # is fully consumed once the next one exists.
-        fs.delete_own(round_path(work, it - 1))
-    else:
-        raise RuntimeError("connected components did not converge")
-    centre = d.where(F.col("v") < F.col("u")).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("c"))
+    work = work or new_run_dir(arcs.sparkSession, "components")
+    fs = HadoopFS(arcs.sparkSession)
+
+    def stored(edges: DataFrame, n: int) -> tuple[DataFrame, tuple]:
+        seen = Observation()
+        kept = snapshot_state(edges.observe(seen, F.count(F.lit(1)).alias("n"),
+                                            F.bit_xor(F.xxhash64("hi", "lo")).alias("sum")), work, n)
+        return kept, (seen.get["n"], seen.get["sum"])
+
+    ends = arcs.where("src <> dst").select(F.inline(F.array(_downhill(F.col("src"), F.col("dst"))))).distinct()
+    edges, state = stored(ends, 0)
+    before, n = None, 0
+    while state != before and state[0]:
+        n, before = n + 2, state
+        larger = snapshot_state(_large_star(edges), work, n - 1)
+        edges, state = stored(_small_star(larger), n)
+        # Both folders were written above by this call and are consumed by now.
+        fs.delete_own(round_path(work, n - 1))
+        fs.delete_own(round_path(work, n - 2))
+    centre = edges.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("c"))
     return (vertices.select("id").distinct().join(centre, "id", "left")
             .select("id", F.coalesce("c", "id").alias("label")))

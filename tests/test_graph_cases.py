@@ -155,15 +155,14 @@ def test_resume_skips_a_half_written_round(spark, data_root, tmp_path):
     assert sorted(g.spread_labels(adj, g.ADOPT, 5, state_dir=state).collect()) == whole
 
 
-def test_components_with_hub_split_match_plain_join(spark, tmp_path):
-    # A hub listed by every other vertex plus a separate chain; a tiny heavy
-    # threshold sends the hub (and later every star centre) through the broadcast path.
-    lines = [f"{i},1" for i in range(2, 80)] + [f"{i},{i + 1}" for i in range(100, 130)] + ["1,500"]
+def test_components_with_hubs_of_small_and_large_id(spark, tmp_path):
+    # Vertex 1 and vertex 9000 are each listed by many others; a long chain stands apart.
+    lines = ([f"{i},1" for i in range(2, 80)] + [f"{i},9000" for i in range(5000, 5080)]
+             + [f"{i},{i + 1}" for i in range(100, 130)] + ["1,500"])
     d = write_tables(spark, str(tmp_path), adjacency_lines=adjacency_rows(lines))
     adj = graphs.parsed(spark, d)
     arcs = g.adjacency_to_edges(adj)
     verts = g.distinct_heads(adj).unionByName(arcs.selectExpr("dst AS id"))
-    plain = sorted(g.connected_components(verts, arcs, heavy_degree=10 ** 9).collect())
-    split = sorted(g.connected_components(verts, arcs, heavy_degree=2).collect())
-    assert plain == split
-    assert {r["label"] for r in split} == {1, 100}
+    got = {r["id"]: r["label"] for r in g.connected_components(verts, arcs).collect()}
+    want = {i: 1 for i in [*range(1, 80), 500]} | {i: 5000 for i in [*range(5000, 5080), 9000]}
+    assert got == want | {i: 100 for i in range(100, 131)}
