@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, simhash, token_store
+from tessera.llm import byte_bpe, decontaminate, language_id, license_rules, line_dedup, simhash, token_store, vector_forest
 from tessera.llm.text import id_and_text
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
@@ -50,3 +50,34 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found for each vector of ``embeddings`` whose id is divisible by 50: ``query_id``, ``rank``, ``vec_id``, ``score``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_forest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item of ``benchmark`` that a document holds most of, with its coverage: a row for each document and item."""
+    return decontaminate.leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every page of ``pages``, its text judged by models of the labelled ``documents``."""
+    model = language_id.train(read_table(spark, data_dir, "documents"))
+    html = F.col("html")
+    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[a-z]+;", " ")
+    found = language_id.identify(read_table(spark, data_dir, "pages"), model, F.col("page_id"), text,
+                                 F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1), F.regexp_extract(html, r"(?i)<html[^>]*\blang=[\"']?([a-zA-Z-]+)", 1))
+    return found.withColumnRenamed("id", "page_id")
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License statements in every document: see :func:`license_rules.detect`."""
+    return license_rules.detect(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents`` with each line, or near copy of it, left only where it first stands: ``doc_id`` and what is left of the text."""
+    return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text")
