@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, decontaminate, language_id, license_rules, line_dedup, simhash, token_store, vector_forest
+from tessera.llm import byte_bpe, compression_lm, decontaminate, language_id, license_rules, line_dedup, simhash, token_store, vector_forest
 from tessera.llm.text import id_and_text
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
@@ -81,3 +81,9 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents`` with each line, or near copy of it, left only where it first stands: ``doc_id`` and what is left of the text."""
     return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by models that learn from about six sevenths of them, chosen by their id's CRC-32."""
+    learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return compression_lm.score(read_table(spark, data_dir, "documents"), learn)
