@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, compression_lm, decontaminate, language_id, license_rules, line_dedup, simhash, token_store, vector_forest
+from tessera.llm import byte_bpe, compression_lm, decontaminate, language_id, license_rules, line_dedup, repeated_spans, simhash, token_store, vector_forest
 from tessera.llm.text import id_and_text
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
@@ -87,3 +87,11 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by models that learn from about six sevenths of them, chosen by their id's CRC-32."""
     learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     return compression_lm.score(read_table(spark, data_dir, "documents"), learn)
+
+
+def long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice: sizes, number of runs removed, SHA-256 of the rest."""
+    removed = F.col("removed")
+    return repeated_spans.without_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate(removed, F.lit(0).cast("long"), lambda n, r: n + r[1] - r[0]).alias("n_removed"),
+        F.size(removed).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
