@@ -145,7 +145,9 @@ def write_token_store(docs: DataFrame, vocabulary: str, path: str, end_id: int,
     @F.pandas_udf("shard INT, n_tokens BIGINT, frame BINARY")
     def encoded(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
         encoder = WordEncoder.of(shared.value)
-        squeeze = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), level=1)
+        prepared = zstandard.ZstdCompressionDict(dictionary)
+        prepared.precompute_compress(level=1)  # else each of the small frames pays for it
+        squeeze = zstandard.ZstdCompressor(dict_data=prepared)
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         counts, frames = [], []
         for text in texts:
