@@ -131,6 +131,24 @@ def _look_up(table: tuple[np.ndarray, ...], keys: np.ndarray) -> list[np.ndarray
     return [np.where(table[0][at] == keys, c[at], 0) for c in table[1:]]
 
 
+class Places:
+    """Where numbers stand in a sorted array: a hash table first, a binary search for those that share a slot."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.shift = keys, np.uint64(64 - min(24, len(keys).bit_length() + 2))
+        self.slots = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.slots[self._slot(keys)] = np.arange(len(keys), dtype=np.int32)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = self.slots[self._slot(keys)]
+        other = np.flatnonzero(self.keys[at] != keys)
+        at[other] = np.searchsorted(self.keys, keys[other])
+        return at
+
+
 def log_probabilities(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 of the model's probability for the last byte of each key after the others.
 
@@ -257,12 +275,12 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     def score_block(r: dict, strings: list, words: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
         keys, values = (np.concatenate(x) for x in zip(*strings))
         order = np.argsort(keys)
-        keys, values = keys[order], values[order].astype(float)
+        places, values = Places(keys[order]), values[order].astype(float)
         raw, ends = zstandard.decompress(r["keys"]), np.cumsum(r["sizes"]).tolist()
         texts = [raw[a:b] for a, b in zip([0, *ends], ends)]
         for start, chunk in _chunks(texts):
             firsts = np.cumsum([0, *(len(t) + 1 for t in chunk[:-1])])
-            model = np.add.reduceat(values[np.searchsorted(keys, _grams(chunk))], firsts)
+            model = np.add.reduceat(values[places.of(_grams(chunk))], firsts)
             counts = [np.array([*map(words.__getitem__, _tokens(t)), taught], np.int64) for t in chunk]
             at = slice(start, start + len(chunk))
             yield pa.RecordBatch.from_pydict({
