@@ -15,8 +15,9 @@ Documents are in ascending id order over the whole store.
 
 from __future__ import annotations
 
-import io
+import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -50,17 +51,21 @@ _encoders: dict[int, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` vocabulary that never joins text across blanks.
+    """Encodes texts with a ``tokenizers`` vocabulary that knows neither case nor blanks.
 
-    Blanks and line ends always part the words of such a vocabulary, so each
-    distinct word is encoded once by the library and remembered.
+    Such a vocabulary composes letters (NFC), puts them in lower case and
+    encodes runs of letters apart from all else, so a text can be cut at its
+    blanks, and each distinct word is encoded once by the library and remembered.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        if [x["type"] for x in (json.loads(vocabulary)["normalizer"] or {}).get("normalizers", [])] != ["NFC", "Replace", "Lowercase"]:
+            raise ValueError("the vocabulary must compose letters, ignore the kind of blank and put letters in lower case")
+        self.tokenizer.normalizer = normalizers.Sequence([])  # done for whole texts below
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() < 1 << 16 else 4
         (self.mark,) = self._ids(MARK)
@@ -75,31 +80,37 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned integers of ``width`` bytes."""
+        text = unicodedata.normalize("NFC", text)
+        # A sigma's lower case would depend on its place in the word.
+        text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known, new = {}, set(words)
-            self._learn(list(new))
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
-
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Remember the ids of ``words``, which go to the library together, parted by a control character.
 
-        That character, between blanks, is always one id that no other text has.
+        That character, between blanks, is always one id that no other text
+        has.  A word with a comma or full stop is the word and that sign.
         """
-        plain = [w for w in words if MARK not in w]
+        known = self.known
+        ending = [w for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()]
+        plain = list({*words.difference(ending), *(w[:-1] for w in ending if w[:-1] not in known), ",", "."})
+        odd = [w for w in plain if MARK in w]
+        if odd:
+            plain = [w for w in plain if MARK not in w]
+            known.update((w, np.array(self._ids(w), f"<u{self.width}").tobytes()) for w in odd)
         for i in range(0, len(plain), 1000):
             part = plain[i:i + 1000]
             ids = np.array(self._ids(f" {MARK} ".join(part)), f"<u{self.width}")
-            cuts = np.flatnonzero(ids == self.mark) * self.width
+            cuts = (np.flatnonzero(ids == self.mark) * self.width).tolist()
             raw = ids.tobytes()
-            self.known.update(zip(part, (raw[a:b] for a, b in zip([0, *(cuts + self.width).tolist()],
-                                                                  [*cuts.tolist(), len(raw)]))))
-        for word in words:
-            if MARK in word:
-                self.known[word] = np.array(self._ids(word), f"<u{self.width}").tobytes()
+            known.update(zip(part, (raw[a:b] for a, b in zip([0, *(c + self.width for c in cuts)], [*cuts, len(raw)]))))
+        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in ending])
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -10,7 +10,7 @@ from tessera.llm import byte_bpe, token_store
 from tessera.llm.queries import tokenizer_file
 from tests.llm.brute import sentence, table
 
-ODD = [None, "", " ", "\n\n", "one two  three", "It's 42%!\r\n\tend\x01 \x01", "<|endoftext|> x", "é é 日本語 \U0001f600", "zz" * 30_000]
+ODD = [None, "", " ", "J\u030c \u0391\u03a3 \u0130I\u0307 E\u0301, Don't. a., 3. \u00a0x\u2028y", "\n\n", "one two  three", "It's 42%!\r\n\tend\x01 \x01", "<|endoftext|> x", "é é 日本語 \U0001f600", "zz" * 30_000]
 
 
 @pytest.fixture(scope="module")
