@@ -63,14 +63,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every page of ``pages``, its text judged by models of the labelled ``documents``."""
-    model = language_id.train(read_table(spark, data_dir, "documents"))
-    html = F.col("html")
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every row of ``documents`` (``doc_id``) and of every web page of ``pages`` (``page_id``).
+
+    Texts are judged by models of the labelled documents.  A document's
+    source stands for its host, its label for what the markup declares.
+    """
+    docs, html = read_table(spark, data_dir, "documents"), F.col("html")
+    model = language_id.train(docs)
     text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[a-z]+;", " ")
-    found = language_id.identify(read_table(spark, data_dir, "pages"), model, F.col("page_id"), text,
+    pages = language_id.identify(read_table(spark, data_dir, "pages"), model, F.col("page_id"), text,
                                  F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1), F.regexp_extract(html, r"(?i)<html[^>]*\blang=[\"']?([a-zA-Z-]+)", 1))
-    return found.withColumnRenamed("id", "page_id")
+    found = language_id.identify(docs, model, *map(F.col, ("doc_id", "text", "source", "lang")))
+    return found.withColumnRenamed("id", "doc_id").unionByName(pages.withColumnRenamed("id", "page_id"), allowMissingColumns=True)
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
