@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pre-tokens a worker remembers before it starts afresh, and the longest it remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 REMEMBERED_CHARS = 64
 
 _codecs: dict[int, ByteBpe] = {}
@@ -70,7 +70,7 @@ class ByteBpe:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     @staticmethod
     def of(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -117,7 +117,7 @@ class ByteBpe:
         for piece in self.split(text):
             ids = known.get(piece)
             if ids is None:
-                ids = self.merge(piece.encode())
+                ids = tuple(self.merge(piece.encode()))
                 if len(piece) <= REMEMBERED_CHARS:
                     if len(known) >= REMEMBERED:
                         known.clear()
@@ -142,7 +142,8 @@ def encode_column(spark: SparkSession, text: Column, rank_file: bytes, pattern:
         codec = ByteBpe.of(shared.value, pattern)
         return texts.map(lambda t: np.array(codec.encode(t), np.int32))
 
-    return encoded(F.coalesce(text, F.lit("")))
+    # Else a plan may work it out again for each use of the column.
+    return encoded.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def decode_column(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:

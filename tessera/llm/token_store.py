@@ -39,7 +39,7 @@ DICTIONARY_BYTES = 65536
 PACK_BYTES = 1 << 22
 
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 #: Parts words that are encoded together.
 MARK = "\x01"
