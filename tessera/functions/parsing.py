@@ -24,6 +24,11 @@ FIELD_BLANKS = " \t\r"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
+def utc_day(ts: str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

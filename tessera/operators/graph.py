@@ -42,6 +42,10 @@ from tessera.session import HadoopFS, new_run_dir
 from tessera.sources.snapshot import (bucketed_snapshot, completed_rounds, materialize, read_snapshot,
                                       round_path, snapshot_state)
 
+# Arcs in a bucket: so few that a task can hold the labels they ask for, and
+# so many that it is worth a task.
+BUCKET_ARCS, LEAST_BUCKET_ARCS = 500_000, 20_000
+
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
 
@@ -133,6 +137,11 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _buckets(spark: SparkSession, arcs: int) -> int:
+    """Buckets that hold at most ``BUCKET_ARCS`` arcs each, and more of them to use all partitions where that pays."""
+    return max(1, math.ceil(arcs / BUCKET_ARCS), min(_shuffle_partitions(spark), arcs // LEAST_BUCKET_ARCS))
+
+
 def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
                  partitions: int | None = None) -> PreparedArcs:
     """Split high out-degree sources and store the arcs bucketed for repeated joins.
@@ -149,11 +158,11 @@ def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
     its bucket files rather than a recomputation.
     """
     spark = arcs.sparkSession
-    p = partitions or _shuffle_partitions(spark)
     base = arcs.select("src", "dst")
     deg = materialize(base.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "out-degrees")
+    total = deg.agg(F.sum("n")).first()[0] or 0
+    p = partitions or _buckets(spark, total)
     if hot_degree is None:
-        total = deg.agg(F.sum("n")).first()[0] or 0
         hot_degree = max(1, math.ceil(total / (2 * p)))
     hot = (deg.where(F.col("n") > hot_degree)
            .select("src", F.ceil(F.col("n") / F.lit(hot_degree)).cast("int").alias("pieces")))
@@ -196,9 +205,8 @@ def seeds_and_arcs(adj: DataFrame, policy: str) -> tuple[DataFrame, DataFrame]:
     if policy == ADOPT:
         return initial_labels(distinct_heads(adj)), arcs
     if policy == DECLARED:
-        heads = distinct_heads(adj)
-        used = arcs.join(heads.select(F.col("id").alias("dst")), "dst", "left_semi")
-        return initial_labels(heads), used.select("src", "dst")
+        # A round drops what is sent to ids that head no line.
+        return initial_labels(distinct_heads(adj)), arcs
     if policy == ENDPOINTS:
         return graph_from_edges(arcs), arcs
     raise ValueError(f"unknown policy {policy!r}")
@@ -238,8 +246,8 @@ def spread_labels(adj: DataFrame, policy: str = ADOPT, rounds: int = 5,
                       heads without neighbours are not vertices.
 
     Every round is written under ``state_dir/round=<n>`` (round 0 holds
-    the seeds), bucketed by vertex id with as many buckets as the message
-    shuffle has partitions, so merging the next round's messages into it
+    the seeds), bucketed by vertex id into as many buckets as the arcs, whose
+    number follows the graph's size, so merging the next round's messages into it
     reads the state in place.  If ``state_dir`` already holds completed
     rounds, the job resumes after the last one.  ``stop_after`` ends the run
     early after that round, leaving the state for a later resume.  The
@@ -248,7 +256,6 @@ def spread_labels(adj: DataFrame, policy: str = ADOPT, rounds: int = 5,
     """
     spark = adj.sparkSession
     state_dir = state_dir or new_run_dir(spark, f"labels-{policy}")
-    buckets = _shuffle_partitions(spark)
     tables = f"tessera_state_{uuid.uuid4().hex[:12]}"
     registered: list[str] = []
 
@@ -260,6 +267,7 @@ def spread_labels(adj: DataFrame, policy: str = ADOPT, rounds: int = 5,
 
     adj = adj.select("id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        buckets = _buckets(spark, adj.agg(F.sum(F.size("neighbors"))).first()[0] or 0)
         seeds, arcs = seeds_and_arcs(adj, policy)
         done = [r for r in completed_rounds(spark, state_dir) if r <= rounds]
         if done:

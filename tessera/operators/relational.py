@@ -44,13 +44,14 @@ def group_to_bag(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
     """Collect each group's rows (``cols``) into an unordered bag.
 
     With ``pieces > 1`` a group's bag is split into up to that many parts
-    by a hash of the row, so no single row has to hold a very large group.
+    at random, with a fixed seed, so no single row has to hold a very large
+    group, nor all copies of one row.
     Flattening the parts gives exactly the rows of the whole bag.
     """
     item = F.struct(*cols) if len(cols) > 1 else F.col(cols[0])
     grouped_keys = [F.col(k) for k in keys]
     if pieces > 1:
-        grouped_keys.append(F.pmod(F.xxhash64(*cols), F.lit(pieces)).alias("_piece"))
+        grouped_keys.append(F.floor(F.rand(7) * pieces).alias("_piece"))
     out = df.groupBy(*grouped_keys).agg(F.collect_list(item).alias(bag))
     return out.drop("_piece") if pieces > 1 else out
 

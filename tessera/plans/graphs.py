@@ -150,9 +150,11 @@ def _sizes_job(spark: SparkSession, data_dir: str, policy: str, rounds: int,
     parsed_lines = adjs.parse_adjacency(adjacency_lines(spark, data_dir)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        if not HadoopFS(spark).exists(qdir):
-            (parsed_lines.where(~F.col("valid")).select("file_name", "line_no", "line")
-             .write.parquet(qdir))
+        if not HadoopFS(spark).exists(f"{qdir}/_SUCCESS"):
+            malformed = parsed_lines.where(~F.col("valid")).select("file_name", "line_no", "line")
+            if HadoopFS(spark).exists(qdir):  # a stop while it was written leaves a part, or nothing
+                malformed = malformed.exceptAll(spark.read.schema(malformed.schema).parquet(qdir))
+            malformed.write.mode("append").parquet(qdir)
         adj = adjs.adjacency_from_parsed(parsed_lines)
         labels = g.spread_labels(adj, policy, rounds, state_dir=run)
         if policy == g.DECLARED:

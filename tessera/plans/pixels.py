@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, IntegerType, StructField, StructType
 
 from tessera.functions.encoding import offset_decode, offset_encode, tuple_text
-from tessera.functions.parsing import is_valid_pixel, pixel_channels, valid_pixel_values
+from tessera.functions.parsing import is_valid_pixel, pixel_channels, utc_day, valid_pixel_values
 from tessera.operators.histogram import (channel_histogram, column_histogram,
                                          merge_histograms, unpivot_channels)
 from tessera.operators.relational import (nest_columns, sort_rows, sort_within_files, top_n,
@@ -98,7 +98,7 @@ def merge_monthly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = pixel_lines(spark, data_dir)
     valid = px.valid_pixels(lines, keep=("loaded_at",))
-    month = F.date_trunc("month", "loaded_at")
+    month = F.trunc(utc_day("loaded_at"), "month")
     monthly = channel_histogram(valid.withColumn("month", month), by=("month",))
     return merge_histograms(monthly.drop("month"))
 

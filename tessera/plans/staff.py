@@ -18,9 +18,9 @@ from tessera.sources.tables import depts, staff, xy_readings
 from tessera.sources.tagged import scan_tagged
 from tessera.sources.text import write_lines
 
-# Bags of one department are split into this many parts before flattening,
-# so a department holding a large share of the staff never becomes one row.
-BAG_PIECES = 64
+# A department's bag is split into parts of about this many staff before
+# flattening, so that a very large department never becomes one row.
+BAG_ROWS = 10_000
 
 
 def xy_average_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +80,9 @@ def staff_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_bags_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag the staff per dno, then flatten the bags back to rows."""
-    bags = group_to_bag(staff(spark, data_dir), ["dno"], ["ename", "address"], pieces=BAG_PIECES)
+    rows = staff(spark, data_dir)
+    most = rows.groupBy("dno").count().agg(F.max("count")).first()[0] or 0
+    bags = group_to_bag(rows, ["dno"], ["ename", "address"], pieces=1 + most // BAG_ROWS)
     return flatten_bag(bags).select("dno", "ename", "address")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tessera.functions.parsing import is_valid_pixel
+from tessera.functions.parsing import is_valid_pixel, utc_day
 from tessera.operators.histogram import channel_histogram
 from tessera.session import HadoopFS, new_run_dir, stream_source
 from tessera.sources import pixels as px
@@ -37,11 +37,6 @@ def read_pixel_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(stream_source(spark, source))
 
 
-def utc_day(ts: str) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _write_version(table_dir: str):
     """foreachBatch writer: the complete histogram as a new version folder.
 
