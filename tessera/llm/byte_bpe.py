@@ -13,12 +13,16 @@ from __future__ import annotations
 import base64
 import heapq
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text import id_and_text
+
 #: How the texts are split into pre-tokens for the rank files used here.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -146,6 +150,26 @@ def encode_column(spark: SparkSession, text: Column, rank_file: bytes, pattern:
     return encoded.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
+def encode_and_decode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` (the bytes that these ids stand for) of every row, in one pass.
+
+    Texts are taken a few at a time, so that a task never holds the ids of a
+    whole batch.  A null text counts as empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)  # a vocabulary file, under a MB or so
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = ByteBpe.of(shared.value, pattern)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
+                ids = [codec.encode(t.as_py()) for t in rows.column("text")]
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.array(x, np.int32) for x in ids]))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, pa.array(map(codec.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"])
+
+    return id_and_text(docs, id_col, text_col).mapInArrow(convert, "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY")
+
+
 def decode_column(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
     """The bytes that arrays of ids stand for; null for null.  An unknown id is an error."""
     shared = spark.sparkContext.broadcast(rank_file)

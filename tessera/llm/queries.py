@@ -8,14 +8,11 @@ one row for each document unless a docstring says otherwise.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, compression_lm, decontaminate, language_id, license_rules, line_dedup, repeated_spans, simhash, token_store, vector_forest
-from tessera.llm.text import id_and_text
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
@@ -38,12 +35,10 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode ``documents`` by byte-level merge ranks and decode them again; SHA-256 of the ids and of the bytes."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    docs = id_and_text(read_table(spark, data_dir, "documents"))
-    encoded = docs.select("doc_id", byte_bpe.encode_column(spark, F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    return byte_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_column(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,14 @@ def test_ids_decode_to_the_text(spark, ranks):
         assert bytes(r["back"]) == (r["text"] or "").encode()
 
 
+def test_both_ways_in_one_pass(spark, ranks):
+    codec = byte_bpe.ByteBpe.of(ranks)
+    rows = {r["doc_id"]: r for r in byte_bpe.encode_and_decode(table(spark, ODD * 60), ranks).collect()}
+    for i, text in enumerate(ODD * 60):
+        assert rows[i]["ids"] == codec.encode(text or "") and bytes(rows[i]["decoded"]) == (text or "").encode()
+    assert byte_bpe.encode_and_decode(table(spark, ODD).limit(0), ranks).count() == 0
+
+
 def test_token_store_keeps_order_and_ids(spark, tmp_path):
     from tokenizers import Tokenizer
 
