@@ -103,6 +103,18 @@ def merge_monthly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_histograms(monthly.drop("month"))
 
 
+def pixel_histogram_per_camera_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms per camera and UTC capture day, for spotting a faulty sensor.
+
+    The camera is the start of the file's name, like ``cam12`` in
+    ``capture/cam12_0004.csv``; other files, and files without a capture
+    time, count under NULL.
+    """
+    camera = F.nullif(F.regexp_extract("file_name", r"(?:^|/)(cam[0-9]+)_[^/]*\z", 1), F.lit(""))
+    valid = _valid(spark, data_dir, keep=("file_name", "captured_at"))
+    return channel_histogram(valid.withColumns({"camera": camera, "day": utc_day("captured_at")}), by=("camera", "day"))
+
+
 def pixel_histogram_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """One histogram per pixel file: (file_name, channel, intensity, count)."""
     return channel_histogram(_valid(spark, data_dir, keep=("file_name",)), by=("file_name",))

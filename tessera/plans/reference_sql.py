@@ -368,3 +368,9 @@ STAFF_BAGS = "SELECT dno, list(ename) AS names FROM staff GROUP BY dno"
 STAFF_BAGS_FLATTEN = "SELECT dno, ename, address FROM staff"
 
 STAFF_DISTINCT = "SELECT DISTINCT ename, dno, address FROM staff"
+
+STAFF_DEPT_UNMATCHED = """
+SELECT 'staff' AS source, ename AS name, dno FROM staff s WHERE NOT EXISTS (SELECT 1 FROM depts d WHERE d.dno = s.dno)
+UNION ALL
+SELECT 'depts', dname, dno FROM depts d WHERE NOT EXISTS (SELECT 1 FROM staff s WHERE s.dno = d.dno)
+"""

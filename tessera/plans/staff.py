@@ -88,3 +88,12 @@ def staff_bags_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(staff(spark, data_dir).select("ename", "dno", "address"))
+
+
+def staff_dept_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff and departments that the join on dno leaves out: (source, name, dno), repeated rows included."""
+    s, d = staff(spark, data_dir), depts(spark, data_dir)
+    # One row for each department number, so that a large department is no hot key.
+    alone = lambda rows, name, others, source: (
+        rows.join(others.select("dno").distinct(), "dno", "left_anti").select(F.lit(source).alias("source"), F.col(name).alias("name"), "dno"))
+    return alone(s, "ename", d, "staff").unionByName(alone(d, "dname", s, "depts"))
