@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.encoding import least_of
-from tessera.operators.relational import BROADCAST_ROW_LIMIT
+from tessera.operators.relational import broadcast_if_small, emit_when
 from tessera.session import HadoopFS, new_run_dir
 from tessera.sources.snapshot import (bucketed_snapshot, completed_rounds, materialize, read_snapshot,
                                       round_path, snapshot_state)
@@ -66,6 +66,11 @@ def distinct_heads(adj: DataFrame) -> DataFrame:
     return adj.select("id").distinct()
 
 
+def all_vertices(adj: DataFrame) -> DataFrame:
+    """Distinct ids of all heads and all neighbours."""
+    return adj.select(F.explode(F.concat(F.array("id"), "neighbors")).alias("id")).distinct()
+
+
 def initial_labels(vertices: DataFrame) -> DataFrame:
     """Label every vertex with its own id."""
     return vertices.select("id", F.col("id").alias("label"))
@@ -118,10 +123,11 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedArcs:
-    """Arcs bucketed by (src, piece) in a catalog table, plus the split sources."""
+    """Arcs bucketed by (src, piece) in a catalog table, plus the split vertices."""
 
-    arcs: DataFrame        # src, dst, piece
-    hot: DataFrame         # src, pieces   (sources split into several pieces)
+    arcs: DataFrame        # src, dst, piece (and target_piece where targets are split)
+    hot: DataFrame         # id, pieces   (sources split into several pieces)
+    hot_targets: DataFrame | None   # the same for targets
     partitions: int
     table: str
     path: str
@@ -142,14 +148,28 @@ def _buckets(spark: SparkSession, arcs: int) -> int:
     return max(1, math.ceil(arcs / BUCKET_ARCS), min(_shuffle_partitions(spark), arcs // LEAST_BUCKET_ARCS))
 
 
+def _split_vertices(degrees: DataFrame, most: int) -> DataFrame:
+    """(id, pieces) of the vertices with more than ``most`` arcs, from (id, n)."""
+    hot = degrees.where(F.col("n") > most).select("id", F.ceil(F.col("n") / F.lit(most)).cast("int").alias("pieces"))
+    return broadcast_if_small(materialize(hot, "split-vertices"))
+
+
+def _with_piece(arcs: DataFrame, end: str, other: str, hot: DataFrame, name: str) -> DataFrame:
+    """Arcs with the piece of their ``end`` vertex that they belong to, told by a hash of the ``other`` end."""
+    piece = F.pmod(F.xxhash64(other), F.coalesce("pieces", F.lit(1))).cast("int").alias(name)
+    return arcs.join(hot.withColumnRenamed("id", end), end, "left").select(*arcs.columns, piece)
+
+
 def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
-                 partitions: int | None = None) -> PreparedArcs:
-    """Split high out-degree sources and store the arcs bucketed for repeated joins.
+                 partitions: int | None = None, split_targets: bool = False) -> PreparedArcs:
+    """Split high-degree vertices and store the arcs bucketed for repeated joins.
 
     ``hot_degree`` is the most arcs one (src, piece) group may hold; by
     default half of a partition's fair share.  Out-degrees are counted once
     (a partial aggregate) and stored; the split sources number at most
     ``arcs / hot_degree`` and are broadcast only when counted small.
+    ``split_targets`` does the same for the vertices that very many arcs
+    lead to, for joins on the target.
 
     The salted arcs are written once as a table bucketed by (src, piece)
     into a run folder of the shared work folder.  Reading a bucketed table
@@ -159,41 +179,44 @@ def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
     """
     spark = arcs.sparkSession
     base = arcs.select("src", "dst")
-    deg = materialize(base.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "out-degrees")
+    deg = materialize(base.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n")), "out-degrees")
     total = deg.agg(F.sum("n")).first()[0] or 0
     p = partitions or _buckets(spark, total)
     if hot_degree is None:
         hot_degree = max(1, math.ceil(total / (2 * p)))
-    hot = (deg.where(F.col("n") > hot_degree)
-           .select("src", F.ceil(F.col("n") / F.lit(hot_degree)).cast("int").alias("pieces")))
-    hot = materialize(hot, "split-sources")
-    if hot.count() <= BROADCAST_ROW_LIMIT:
-        hot = F.broadcast(hot)
-    salted = (base.join(hot, "src", "left")
-              .select("src", "dst",
-                      F.pmod(F.xxhash64("dst"), F.coalesce("pieces", F.lit(1))).cast("int").alias("piece")))
+    hot, hot_targets = _split_vertices(deg, hot_degree), None
+    salted = _with_piece(base, "src", "dst", hot, "piece")
+    if split_targets:
+        hot_targets = _split_vertices(base.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n")), hot_degree)
+        salted = _with_piece(salted, "dst", "src", hot_targets, "target_piece")
     table = f"tessera_arcs_{uuid.uuid4().hex[:12]}"
     path = new_run_dir(spark, "bucketed-arcs")
     (salted.repartition(p, "src", "piece").write.format("parquet")
      .bucketBy(p, "src", "piece").option("path", path).saveAsTable(table))
-    return PreparedArcs(spark.table(table), hot, p, table, path)
+    return PreparedArcs(spark.table(table), hot, hot_targets, p, table, path)
 
 
-def _copies_per_piece(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
-    """Label rows as (src, piece, label): one copy per piece of a split source."""
-    lab = labels.select(F.col("id").alias("src"), "label").join(prepared.hot, "src", "left")
+def _copies_per_piece(vertices: DataFrame, hot: DataFrame) -> DataFrame:
+    """The rows of ``vertices`` with a ``piece``: one copy for each piece of a split vertex."""
     piece = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)).alias("piece")
-    return lab.select("src", piece, "label")
+    return vertices.join(hot, "id", "left").select(*vertices.columns, piece)
+
+
+def _from_sources(vertices: DataFrame, prepared: PreparedArcs) -> DataFrame:
+    """Every arc out of ``vertices`` with their columns.
+
+    The copies are shuffled to the arcs' bucketing and hashed per
+    partition; the bucketed arcs are streamed through in place and never
+    shuffled or broadcast, however small they look to the planner.
+    """
+    copies = (_copies_per_piece(vertices, prepared.hot).withColumnRenamed("id", "src")
+              .repartition(prepared.partitions, "src", "piece").hint("shuffle_hash"))
+    return copies.join(prepared.arcs, ["src", "piece"])
 
 
 def messages_min(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
     """(id, msg): per target, the least label among sending sources."""
-    # The label copies are shuffled to the arcs' bucketing and hashed per
-    # partition; the bucketed arcs are streamed through in place and never
-    # shuffled or broadcast, however small they look to the planner.
-    copies = (_copies_per_piece(labels, prepared)
-              .repartition(prepared.partitions, "src", "piece").hint("shuffle_hash"))
-    sent = copies.join(prepared.arcs, ["src", "piece"])
+    sent = _from_sources(labels.select("id", "label"), prepared)
     return sent.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("msg"))
 
 
@@ -316,20 +339,6 @@ def attach_ends(arcs: DataFrame, labels: DataFrame) -> DataFrame:
         "src", "dst", "src_label", "dst_label")
 
 
-def first_message_round(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Messages of one round of the id-or-label send rule: (id, message).
-
-    Along arc src->dst: send src if src < label(dst), else label(src) if
-    label(src) < src, else nothing.
-    """
-    from tessera.operators.relational import emit_when
-
-    trip = attach_ends(arcs, labels)
-    branches = [(F.col("src") < F.col("dst_label"), F.col("src")),
-                (F.col("src_label") < F.col("src"), F.col("src_label"))]
-    return emit_when(trip, branches, "message", keep=(F.col("dst").alias("id"),))
-
-
 SendRule = Callable[[Column, Column, Column, Column], list[tuple[Column, Column]]]
 
 
@@ -338,53 +347,99 @@ def min_id_or_label_rule(src: Column, dst: Column, src_label: Column, dst_label:
     return [(src < dst_label, src), (src_label < src, src_label)]
 
 
-def _with_source_labels(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
-    """(src, dst, src_label) for every arc, reading the bucketed arcs in place."""
-    copies = (_copies_per_piece(labels, prepared)
-              .repartition(prepared.partitions, "src", "piece").hint("shuffle_hash"))
-    return copies.join(prepared.arcs, ["src", "piece"]).select(
-        "src", "dst", F.col("label").alias("src_label"))
+def first_message_round(arcs: DataFrame) -> DataFrame:
+    """First messages (id, message) of the id-or-label send rule, when every vertex's label is its own id."""
+    src, dst = F.col("src"), F.col("dst")
+    return emit_when(arcs, min_id_or_label_rule(src, dst, src, dst), "message", keep=(dst.alias("id"),))
+
 
+def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule,
+           merge: Callable[[Column], Column] = F.min, update: Callable[[Column, Column], Column] = F.least,
+           initial: Column | None = None, max_rounds: int | None = None,
+           target_values: bool = True, hot_degree: int | None = None) -> DataFrame:
+    """Run a vertex program over (id, value) rows of any value type; returns the last (id, value).
 
-def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule = min_id_or_label_rule,
-           max_rounds: int = 5, state_dir: str | None = None, hot_degree: int | None = None) -> DataFrame:
-    """Vertex-program iteration with a minimum merge and a minimum update.
+    ``initial``  a message that every vertex takes in before the first round
+                 (an expression of ``id`` and ``value``).
+    ``send``     gets an arc's source id, target id and their values; returns
+                 (condition, message) branches.  The first true one is sent
+                 to the target; where none is true, nothing is.
+    ``merge``    aggregates a vertex's messages into one.
+    ``update``   gives the new value from the old one and that message.
 
-    Each round evaluates ``send`` on every arc's triplet, keeps for every
-    receiver the least message and lowers its label to it.  It stops after
-    ``max_rounds`` rounds or as soon as a round sends nothing.
+    A round looks only at arcs with an end whose value changed in the last
+    one.  It ends after ``max_rounds`` rounds (default: no limit) or when no
+    value changes.  With ``target_values=False`` the rule doesn't read the
+    target's value: it then sees NULL, only changed sources send, and a join
+    is saved.
 
-    The arcs are prepared once as for label spreading (split hot sources,
-    bucketed by source), so the source labels reach the arcs without moving
-    them; the target labels are joined on a shuffle that adaptive execution
-    can split for very popular targets.  Messages are pre-aggregated before
-    their shuffle, and labels are written per round under ``state_dir``.
+    Arcs are stored once, bucketed by source; vertices with very many arcs
+    in or out are split, so that neither join gathers a hub's arcs in one
+    task.  Messages are merged within each task before their shuffle.
     """
     spark = vertices.sparkSession
-    state_dir = state_dir or new_run_dir(spark, "pregel")
-    state = snapshot_state(vertices.select("id", "label"), state_dir, 0)
-    prepared = prepare_arcs(arcs, hot_degree)
+    work, fs = new_run_dir(spark, "pregel"), HadoopFS(spark)
+    value, message = F.col("value"), F.col("message")
+    first = value if initial is None else update(value, initial)
+    state = snapshot_state(vertices.select("id", first.alias("value"), F.lit(True).alias("changed")), work, 0)
+    prepared = prepare_arcs(arcs, hot_degree, split_targets=target_values)
+    rnd, changes = 0, 1
     try:
-        for rnd in range(1, max_rounds + 1):
-            trip = _with_source_labels(state, prepared).join(
-                state.select(F.col("id").alias("dst"), F.col("label").alias("dst_label")), "dst")
-            branches = send(F.col("src"), F.col("dst"), F.col("src_label"), F.col("dst_label"))
-            any_true = F.lit(False)
-            value = None
-            for cond, val in branches:
-                any_true = any_true | F.coalesce(cond, F.lit(False))
-                value = F.when(cond, val) if value is None else value.when(cond, val)
-            msgs = (trip.where(any_true).select(F.col("dst").alias("id"), value.alias("msg"))
-                    .groupBy("id").agg(F.min("msg").alias("msg")))
-            msgs = materialize(msgs, "pregel-messages")
-            if msgs.limit(1).count() == 0:
-                break
-            nxt = (state.join(msgs, "id", "left")
-                   .select("id", F.least("label", "msg").alias("label")))
-            state = snapshot_state(nxt, state_dir, rnd)
+        while changes and (max_rounds is None or rnd < max_rounds):
+            rnd += 1
+            if target_values:
+                ends = _copies_per_piece(state, prepared.hot_targets).toDF("dst", "dst_value", "dst_changed", "target_piece")
+                sent = (_from_sources(state, prepared).join(ends, ["dst", "target_piece"])
+                        .where(F.col("changed") | F.col("dst_changed")))
+            else:
+                sent = _from_sources(state.where("changed"), prepared).withColumn("dst_value", F.lit(None))
+            branches = send(F.col("src"), F.col("dst"), value, F.col("dst_value"))
+            merged = (emit_when(sent, branches, "message", keep=(F.col("dst").alias("id"),))
+                      .groupBy("id").agg(merge(message).alias("message")))
+            after = F.when(message.isNotNull(), update(value, message)).otherwise(value)
+            seen = Observation()
+            stepped = (state.join(merged, "id", "left")
+                       .select("id", after.alias("value"), (~after.eqNullSafe(value)).alias("changed"))
+                       .observe(seen, F.count_if("changed").alias("changes")))
+            state = snapshot_state(stepped, work, rnd)
+            changes = seen.get["changes"]
+            fs.delete_own(round_path(work, rnd - 1))  # written above by this call
     finally:
         prepared.release()
-    return state
+    return state.select("id", "value")
+
+
+def hop_distances(vertices: DataFrame, arcs: DataFrame, source: int) -> DataFrame:
+    """(id, hops): fewest arcs on a path from ``source``, NULL where there is none."""
+    out = pregel(vertices.select("id", F.lit(None).cast("bigint").alias("value")), arcs,
+                 send=lambda src, dst, hops, _: [(hops.isNotNull(), hops + 1)],
+                 initial=F.when(F.col("id") == F.lit(source), F.lit(0).cast("bigint")), target_values=False)
+    return out.withColumnRenamed("value", "hops")
+
+
+def page_ranks(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
+    """(id, rank): PageRank over distinct arcs, each within ``tolerance`` of its exact value, relatively.
+
+    Every vertex starts with a score of 1 and hands ``damping`` of what it
+    newly received to its neighbours in equal parts, until less than
+    ``tolerance`` is left at each vertex.  As every vertex was given 1, what
+    the remainders could still add to a score is less than ``tolerance`` of
+    it.  Vertices without neighbours spread their rank evenly over all: that
+    only scales the scores, which the final division by their sum settles.
+    """
+    arcs = materialize(arcs.select("src", "dst").distinct(), "distinct-arcs")
+    degree = arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    start = vertices.join(degree, "id", "left").select("id", F.struct(
+        F.lit(0.0).alias("total"), F.lit(0.0).alias("fresh"), "degree").alias("value"))
+
+    def take(v: Column, received: Column) -> Column:
+        kept = F.when(v["fresh"] > tolerance, 0.0).otherwise(v["fresh"])  # what was above it has been handed on
+        return F.struct((v["total"] + received).alias("total"), (kept + received).alias("fresh"), v["degree"].alias("degree"))
+
+    scores = pregel(start, arcs, send=lambda src, dst, v, _: [(v["fresh"] > tolerance, v["fresh"] * damping / v["degree"])],
+                    merge=F.sum, update=take, initial=F.lit(1.0), target_values=False)
+    total = scores.agg(F.sum("value.total")).first()[0]
+    return scores.select("id", (F.col("value.total") / F.lit(total)).alias("rank"))
 
 
 # ------------------------------------------------------ connected components

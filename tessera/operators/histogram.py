@@ -61,8 +61,3 @@ def merge_histograms(*parts: DataFrame, keys: Sequence[str] = ("channel", "inten
     for p in parts[1:]:
         allp = allp.unionByName(p)
     return allp.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
-
-
-def histogram_by_period(df: DataFrame, period: F.Column, cols: Sequence[str] = COLOR_COLUMNS) -> DataFrame:
-    """Partial histograms, one per value of ``period`` (e.g. a month)."""
-    return channel_histogram(df.withColumn("period", period), cols, by=("period",))

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def project(df: DataFrame, *exprs: Column | str) -> DataFrame:
-    """Select, rename and reorder columns, or add constants."""
-    return df.select(*exprs)
-
-
 def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
@@ -73,12 +68,13 @@ def sort_rows(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 
 def sort_within_files(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """Hash rows into ``n`` partitions by key, each sorted by key.
+    """Spread rows over ``n`` partitions by ranges of the key, each sorted by key.
 
-    Written out, every key lands in exactly one of at most ``n`` files and
-    each file is ordered, as reducer output files are.
+    Written out, every key lands in exactly one file and each file is
+    ordered.  Ranges are cut by the keys themselves, so that ``n`` files
+    come out where there are clearly more keys than that.
     """
-    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,

@@ -22,7 +22,7 @@ from tessera.session import HadoopFS, new_run_dir
 from tessera.sources import adjacency as adjs
 from tessera.sources.snapshot import read_snapshot
 from tessera.sources.tables import adjacency_lines
-from tessera.sources.text import write_lines
+from tessera.sources.text import read_key_value, require_new, write_lines
 from tessera.sources.snapshot import materialize
 
 ROUNDS = 5
@@ -117,13 +117,28 @@ def edge_triplets(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> D
 
 def emit_when_first_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the first round of the id-or-label send rule."""
-    arcs = _arcs(spark, data_dir)
-    return g.first_message_round(arcs, g.graph_from_edges(arcs))
+    return g.first_message_round(_arcs(spark, data_dir))
 
 
 def pregel_min_label(spark: SparkSession, data_dir: str, max_rounds: int = ROUNDS) -> DataFrame:
     arcs = _arcs(spark, data_dir)
-    return g.pregel(g.graph_from_edges(arcs), arcs, g.min_id_or_label_rule, max_rounds)
+    return g.pregel(g.graph_from_edges(arcs).withColumnRenamed("label", "value"), arcs, g.min_id_or_label_rule,
+                    max_rounds=max_rounds).withColumnRenamed("value", "label")
+
+
+def graph_hop_distances(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
+    """Fewest arcs from ``source`` (default: the smallest id) to every vertex: (id, hops), NULL where no path leads."""
+    adj = parsed(spark, data_dir)
+    vertices = materialize(g.all_vertices(adj), "vertices")
+    if source is None:
+        source = vertices.agg(F.min("id")).first()[0]
+    return g.hop_distances(vertices, g.adjacency_to_edges(adj), source)
+
+
+def graph_page_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance (PageRank) of every vertex: (id, rank); the ranks sum to 1."""
+    adj = parsed(spark, data_dir)
+    return g.page_ranks(g.all_vertices(adj), g.adjacency_to_edges(adj))
 
 
 def snapshot_round_state(spark: SparkSession, data_dir: str, rounds: int = ROUNDS,
@@ -141,6 +156,24 @@ def snapshot_round_state(spark: SparkSession, data_dir: str, rounds: int = ROUND
 
 # ------------------------------------------------------------------- jobs
 
+def _set_malformed_aside(parsed_lines: DataFrame, qdir: str) -> None:
+    """Write the malformed lines to ``qdir``, or what an earlier, stopped run left out of it."""
+    spark = parsed_lines.sparkSession
+    if HadoopFS(spark).exists(f"{qdir}/_SUCCESS"):
+        return
+    malformed = parsed_lines.where(~F.col("valid")).select("file_name", "line_no", "line")
+    if HadoopFS(spark).exists(qdir):  # a stop while it was written leaves a part, or nothing
+        malformed = malformed.exceptAll(spark.read.schema(malformed.schema).parquet(qdir))
+    malformed.write.mode("append").parquet(qdir)
+
+
+def _sizes_to_text(sizes: DataFrame, out: str) -> DataFrame:
+    """Write ``label<TAB>size`` lines to the new folder ``out`` and return them read back, in label order."""
+    write_lines(sizes.select(key_value_text(F.col("label"), F.col("size")).alias("value")), out)
+    back = read_key_value(sizes.sparkSession, out, "bigint", "bigint")
+    return back.select(F.col("k1").alias("label"), F.col("value").alias("size")).orderBy("label")
+
+
 def _sizes_job(spark: SparkSession, data_dir: str, policy: str, rounds: int,
                state_dir: str | None, quarantine_dir: str | None) -> tuple[DataFrame, DataFrame]:
     run = state_dir or new_run_dir(spark, f"graph-{policy}")
@@ -150,11 +183,7 @@ def _sizes_job(spark: SparkSession, data_dir: str, policy: str, rounds: int,
     parsed_lines = adjs.parse_adjacency(adjacency_lines(spark, data_dir)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        if not HadoopFS(spark).exists(f"{qdir}/_SUCCESS"):
-            malformed = parsed_lines.where(~F.col("valid")).select("file_name", "line_no", "line")
-            if HadoopFS(spark).exists(qdir):  # a stop while it was written leaves a part, or nothing
-                malformed = malformed.exceptAll(spark.read.schema(malformed.schema).parquet(qdir))
-            malformed.write.mode("append").parquet(qdir)
+        _set_malformed_aside(parsed_lines, qdir)
         adj = adjs.adjacency_from_parsed(parsed_lines)
         labels = g.spread_labels(adj, policy, rounds, state_dir=run)
         if policy == g.DECLARED:
@@ -177,11 +206,7 @@ def graph_sizes_adopt_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     run = state_dir or new_run_dir(spark, "graph-adopt")
     out = out_dir or _next_attempt(spark, f"{run}/sizes")
     _, sizes = _sizes_job(spark, data_dir, g.ADOPT, rounds, run, None)
-    write_lines(sizes.select(key_value_text(F.col("label"), F.col("size")).alias("value")), out)
-    text = spark.read.text(out)
-    parts = F.split("value", "\t")
-    return (text.select(F.get(parts, 0).cast("bigint").alias("label"),
-                        F.get(parts, 1).cast("bigint").alias("size")).orderBy("label"))
+    return _sizes_to_text(sizes, out)
 
 
 def _next_attempt(spark: SparkSession, base: str) -> str:
@@ -216,14 +241,15 @@ def graph_sizes_endpoints_job(spark: SparkSession, data_dir: str, rounds: int =
 
 
 def resume_sizes_job(spark: SparkSession, data_dir: str, state_dir: str,
-                     rounds: int = ROUNDS) -> DataFrame:
+                     rounds: int = ROUNDS, out_dir: str | None = None) -> DataFrame:
     """Continue an adopt-policy sizes job from the last round saved in ``state_dir``.
 
-    Only the rounds after the last completed one run; the sizes are written
-    as a new attempt under ``state_dir/sizes``, superseding any earlier one
+    Only the rounds after the last completed one run.  The sizes go to
+    ``out_dir``, as in the job that stopped, or else are written as a new
+    attempt under ``state_dir/sizes``, superseding any earlier one
     (:func:`latest_sizes` finds the newest).
     """
-    return graph_sizes_adopt_job(spark, data_dir, rounds=rounds, state_dir=state_dir)
+    return graph_sizes_adopt_job(spark, data_dir, out_dir, rounds, state_dir)
 
 
 # ----------------------------------------------------- true components
@@ -231,9 +257,7 @@ def resume_sizes_job(spark: SparkSession, data_dir: str, state_dir: str,
 def graph_components_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the undirected graph, run to convergence."""
     adj = parsed(spark, data_dir)
-    arcs = g.adjacency_to_edges(adj)
-    vertices = g.distinct_heads(adj).unionByName(arcs.select(F.col("dst").alias("id")))
-    return g.connected_components(vertices, arcs)
+    return g.connected_components(g.all_vertices(adj), g.adjacency_to_edges(adj))
 
 
 def component_sizes_converged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +265,38 @@ def component_sizes_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.component_sizes(graph_components_converged(spark, data_dir))
 
 
+def graph_components_converged_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sizes of the true components as ``label<TAB>size`` lines in label order.
+
+    The lines go to the new folder ``out_dir``; malformed input lines to
+    ``<out_dir>-quarantine``.
+    """
+    out = out_dir or new_run_dir(spark, "component-sizes")
+    require_new(spark, out, out + "-quarantine")
+    lines = adjs.parse_adjacency(adjacency_lines(spark, data_dir))
+    _set_malformed_aside(lines, out + "-quarantine")
+    adj = adjs.adjacency_from_parsed(lines)
+    return _sizes_to_text(g.component_sizes(g.connected_components(g.all_vertices(adj), g.adjacency_to_edges(adj))), out)
+
+
+def graph_five_round_check(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """How far bounded label spreading falls short of the true components.
+
+    For each component of arc ends: its size, the groups that ``rounds``
+    rounds leave it in, and the vertices labelled otherwise than by its
+    smallest id.  Vertices are counted per label first, so that one very
+    large component doesn't gather in a single task.
+    """
+    adj = parsed(spark, data_dir)
+    arcs = g.adjacency_to_edges(adj)
+    labels = g.spread_labels(adj, g.ENDPOINTS, rounds)
+    true = g.connected_components(labels, arcs).withColumnRenamed("label", "component")
+    groups = true.join(labels, "id").groupBy("component", "label").agg(F.count(F.lit(1)).alias("n"))
+    wrong = F.when(F.col("label") != F.col("component"), F.col("n")).otherwise(0)
+    return groups.groupBy("component").agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("groups"),
+                                           F.sum(wrong).alias("misplaced"))
+
+
 def graph_largest_components(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` largest true components; ties to the smaller label."""
     sizes = (graph_components_converged(spark, data_dir).groupBy("label")

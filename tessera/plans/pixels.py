@@ -9,8 +9,9 @@ Three ways to treat malformed lines recur:
 
 * validated - malformed lines are set aside (and listed by
   :func:`pixel_quarantine`); the rest count;
-* strict - any malformed line fails the job, which then writes nothing and
-  returns no rows;
+* strict - any malformed line fails the job with ``MalformedInputError``
+  before it writes anything (the ``..._if_clean`` forms log that and return
+  no rows instead);
 * lenient - bad fields read as NULL (the table and script jobs).
 """
 
@@ -19,26 +20,30 @@ from __future__ import annotations
 import logging
 import sys
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, IntegerType, StructField, StructType
 
 from tessera.functions.encoding import offset_decode, offset_encode, tuple_text
 from tessera.functions.parsing import is_valid_pixel, pixel_channels, utc_day, valid_pixel_values
-from tessera.operators.histogram import (channel_histogram, column_histogram,
+from tessera.operators.histogram import (COLOR_COLUMNS, channel_histogram, column_histogram,
                                          merge_histograms, unpivot_channels)
-from tessera.operators.relational import (nest_columns, sort_rows, sort_within_files, top_n,
+from tessera.operators.relational import (broadcast_if_small, nest_columns, sort_rows, sort_within_files, top_n,
                                           top_n_per_group, union_all)
 from tessera.operators.tables import create_table_as, rewrite_table
-from tessera.session import HadoopFS, new_run_dir
+from tessera.session import new_run_dir
 from tessera.sources import pixels as px
 from tessera.sources.tables import pixel_lines
-from tessera.sources.text import read_key_value, write_lines
+from tessera.sources.text import read_key_value, read_lines, require_new, write_lines
 from tessera.sources.snapshot import materialize
 
 log = logging.getLogger(__name__)
 
+# Intensity range a pixel value is expected to lie in (inclusive).
+INTENSITY_MIN, INTENSITY_MAX = 0, 255
+
 HISTOGRAM_SCHEMA = StructType([StructField("channel", IntegerType()),
                                StructField("intensity", LongType()),
                                StructField("count", LongType())])
@@ -59,15 +64,6 @@ def _read_histogram_text(spark: SparkSession, path: str) -> DataFrame:
                      F.col("value").alias("count"))
 
 
-def _require_new(spark: SparkSession, path: str) -> None:
-    if HadoopFS(spark).exists(path):
-        raise FileExistsError(f"output folder already exists: {path}")
-
-
-def _empty_histogram(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTOGRAM_SCHEMA)
-
-
 # --------------------------------------------------------------- histograms
 
 def channel_histogram_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +111,24 @@ def pixel_histogram_per_camera_day(spark: SparkSession, data_dir: str) -> DataFr
     return channel_histogram(valid.withColumns({"camera": camera, "day": utc_day("captured_at")}), by=("camera", "day"))
 
 
+def camera_day_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each camera's day is to its other days: (camera, day, channel, pixels, overlap).
+
+    ``overlap`` adds up, over all intensities, the smaller of the share that
+    an intensity has on that day and the share that it has on the camera's
+    other days: 1 for equal histograms, near 0 for a sensor that went wrong,
+    NULL without other days.  Only counts per bin are compared, never pixels.
+    """
+    bins = materialize(pixel_histogram_per_camera_day(spark, data_dir).where("camera IS NOT NULL AND day IS NOT NULL"), "camera-days")
+    days = bins.groupBy("camera", "day", "channel").agg(F.sum("count").alias("pixels"))
+    days = days.withColumn("elsewhere", F.sum("pixels").over(Window.partitionBy("camera", "channel")) - F.col("pixels"))
+    same = F.sum("count").over(Window.partitionBy("camera", "channel", "intensity")) - F.col("count")
+    shares = F.least(F.col("count") / F.col("pixels"), F.try_divide("same", "elsewhere"))
+    return (bins.withColumn("same", same).join(days, ["camera", "day", "channel"])
+            .groupBy("camera", "day", "channel", "pixels")
+            .agg(F.sum(F.when(F.col("elsewhere") > 0, shares)).alias("overlap")))
+
+
 def pixel_histogram_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """One histogram per pixel file: (file_name, channel, intensity, count)."""
     return channel_histogram(_valid(spark, data_dir, keep=("file_name",)), by=("file_name",))
@@ -127,7 +141,7 @@ def histogram_sorted_files(spark: SparkSession, data_dir: str, n: int = 4,
     Returns the bins read back from the written files.
     """
     out = out_dir or new_run_dir(spark, "histogram-files")
-    _require_new(spark, out)
+    require_new(spark, out)
     hist = sort_within_files(channel_histogram_of(spark, data_dir), ["channel", "intensity"], n)
     write_lines(_histogram_text(hist), out)
     return _read_histogram_text(spark, out)
@@ -191,6 +205,38 @@ def pixel_histogram_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
     return channel_histogram(px.valid_pixels(latest))
 
 
+# Files whose intensity tables (768 numbers each) may be sent to every executor.
+BROADCAST_FILES = 5_000
+
+
+def equalize_pixel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread each file's intensities over 0-255 by its histogram: (file_name, line_no, red, green, blue).
+
+    Works on the latest delivery of each line, with all three fields in
+    0-255.  Each file's histogram becomes one table of new values, channel
+    after channel; the pixels look theirs up, so a very large file is never
+    sorted or gathered.  Pixels and tables are stored before they are joined:
+    adaptive execution can then split a large file.
+    """
+    latest = latest_deliveries(pixel_lines(spark, data_dir))
+    in_range = " AND ".join(f"{c} BETWEEN {INTENSITY_MIN} AND {INTENSITY_MAX}" for c in COLOR_COLUMNS)
+    pixels = materialize(px.valid_pixels(latest, keep=("file_name", "line_no")).where(in_range), "pixels-in-range")
+    channel = Window.partitionBy("file_name", "channel")
+    up_to = F.sum("count").over(channel.orderBy("intensity"))
+    least = F.min_by("count", "intensity").over(channel)
+    spread = channel_histogram(pixels, by=("file_name",)).select(
+        "file_name", "channel", "intensity", up_to.alias("c"), least.alias("m"), F.sum("count").over(channel).alias("n"))
+    new = F.when(F.col("n") == F.col("m"), F.col("intensity")).otherwise(F.expr(f"{INTENSITY_MAX} * (c - m) div (n - m)"))
+    levels = INTENSITY_MAX + 1
+    entry = F.struct(((F.col("channel") - 1) * levels + F.col("intensity")).alias("at"), new.alias("new"))
+    table = F.transform(F.sequence(F.lit(0), F.lit(3 * levels - 1)), lambda at: F.try_element_at("known", at.cast("bigint")))
+    tables = (spread.groupBy("file_name").agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
+              .select("file_name", table.alias("table")))
+    tables = broadcast_if_small(materialize(tables, "intensity-tables"), BROADCAST_FILES)
+    return pixels.join(tables, "file_name").select("file_name", "line_no", *(
+        F.get("table", (F.col(c) + k * levels).cast("int")).alias(c) for k, c in enumerate(COLOR_COLUMNS)))
+
+
 def pixel_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: rows, valid rows, distinct line numbers, first and last arrival."""
     lines = pixel_lines(spark, data_dir)
@@ -202,10 +248,6 @@ def pixel_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("loaded_at").alias("last_loaded"))
 
 
-# Intensity range a pixel value is expected to lie in (inclusive).
-INTENSITY_MIN, INTENSITY_MAX = 0, 255
-
-
 def pixel_out_of_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file with any: valid lines whose intensities leave the 0-255 range.
 
@@ -290,7 +332,7 @@ def format_histogram_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_histogram_tab_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``channel intensity<TAB>count`` lines to a new folder; return them."""
     out = out_dir or new_run_dir(spark, "histogram-text")
-    _require_new(spark, out)
+    require_new(spark, out)
     write_lines(_histogram_text(channel_histogram_of(spark, data_dir)), out)
     return spark.read.text(out)
 
@@ -310,7 +352,7 @@ def decoded_histogram(lines: DataFrame) -> DataFrame:
 def write_histogram_comma_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``(channel,intensity),count`` lines of the decoded histogram; return them."""
     out = out_dir or new_run_dir(spark, "histogram-comma")
-    _require_new(spark, out)
+    require_new(spark, out)
     hist = decoded_histogram(pixel_lines(spark, data_dir))
     text = hist.select(F.concat(tuple_text("channel", "intensity"), F.lit(","),
                                 F.col("count").cast("string")).alias("value"))
@@ -367,25 +409,44 @@ def unpivot_pixel_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpivot_channels(lenient, keep=("file_name", "line_no"))
 
 
-def scan_pixels_strict(spark: SparkSession, data_dir: str, on_malformed: str = "empty") -> DataFrame:
-    """red, green, blue of every line, or no rows when any line is malformed.
+def scan_pixels_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """red, green, blue of every line; raises ``MalformedInputError`` if any line is malformed.
 
     The whole table is validated first (a scan of the line column only).
-    ``on_malformed="raise"`` raises instead of returning no rows.
     """
     lines = pixel_lines(spark, data_dir)
-    bad = px.count_malformed(lines)
-    if bad:
-        return _strict_failure(spark, f"{bad} malformed pixel lines", on_malformed,
-                               StructType([StructField(c, LongType()) for c in ("red", "green", "blue")]))
+    _require_clean(px.count_malformed(lines))
     return px.scan_pixels_strict(lines)
 
 
-def _strict_failure(spark: SparkSession, message: str, on_malformed: str, schema: StructType) -> DataFrame:
-    if on_malformed == "raise":
-        raise px.MalformedInputError(message)
-    log.error("strict read failed: %s; returning no rows", message)
-    return spark.createDataFrame([], schema)
+def _require_clean(malformed: int | None) -> None:
+    if malformed:
+        raise px.MalformedInputError(f"{malformed} malformed pixel lines")
+
+
+def _rows_if_clean(spark: SparkSession, strict: Callable[[SparkSession, str], DataFrame], data_dir: str,
+                   schema: StructType | str) -> DataFrame:
+    """Rows of a strict read or job, or none (and a logged error) when it meets a malformed line."""
+    try:
+        return strict(spark, data_dir)
+    except px.MalformedInputError as error:
+        log.error("strict read failed: %s; returning no rows", error)
+        return spark.createDataFrame([], schema)
+
+
+def pixels_if_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`scan_pixels_strict`, with no rows in place of an error."""
+    return _rows_if_clean(spark, scan_pixels_strict, data_dir, "red BIGINT, green BIGINT, blue BIGINT")
+
+
+def histogram_if_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`pixel_histogram_strict_job`, with no rows in place of an error."""
+    return _rows_if_clean(spark, pixel_histogram_strict_job, data_dir, HISTOGRAM_SCHEMA)
+
+
+def console_histogram_if_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`pixel_histogram_console_job`, with no rows in place of an error."""
+    return _rows_if_clean(spark, pixel_histogram_console_job, data_dir, HISTOGRAM_SCHEMA)
 
 
 # --------------------------------------------------------------------- jobs
@@ -413,8 +474,7 @@ def pixel_histogram_job(spark: SparkSession, data_dir: str, out_dir: str | None
     Fails if any of these folders exists.  Returns the bins read back.
     """
     out = out_dir or new_run_dir(spark, "pixel-histogram")
-    for p in (out, out + "2", out + "-quarantine"):
-        _require_new(spark, p)
+    require_new(spark, out, out + "2", out + "-quarantine")
     lines = pixel_lines(spark, data_dir)
     px.pixel_quarantine(lines).write.mode("errorifexists").parquet(out + "-quarantine")
     write_lines(_histogram_text(channel_histogram(px.valid_pixels(lines))), out)
@@ -423,26 +483,35 @@ def pixel_histogram_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return _read_histogram_text(spark, out)
 
 
-def pixel_histogram_strict_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               on_malformed: str = "empty") -> DataFrame:
+def histogram_of_text_folder(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+    """Histogram of the pixel text files in ``in_dir``, as ``channel intensity<TAB>count`` lines in ``out_dir``.
+
+    Malformed lines go to ``<out_dir>-quarantine`` with the file they stand
+    in.  Fails if either output folder exists.  Returns the bins read back.
+    """
+    require_new(spark, out_dir, out_dir + "-quarantine")
+    lines = read_lines(spark, in_dir)
+    lines.where(~is_valid_pixel("line")).write.parquet(out_dir + "-quarantine")
+    write_lines(_histogram_text(channel_histogram(px.valid_pixels(lines))), out_dir)
+    return _read_histogram_text(spark, out_dir)
+
+
+def pixel_histogram_strict_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Histogram job for clean input only.
 
     One pass computes the bins and counts malformed lines.  If there are any,
-    nothing is written and no rows are returned (or ``MalformedInputError``
-    is raised with ``on_malformed="raise"``).
+    nothing is written and ``MalformedInputError`` is raised.
     """
     out = out_dir or new_run_dir(spark, "pixel-histogram-strict")
-    _require_new(spark, out)
+    require_new(spark, out)
     bins = materialize(_strict_histogram(pixel_lines(spark, data_dir)), "strict-bins")
-    bad = bins.where(~F.col("valid")).agg(F.sum("count")).first()[0]
-    if bad:
-        return _strict_failure(spark, f"{bad // 3} malformed pixel lines", on_malformed, HISTOGRAM_SCHEMA)
+    # A malformed line leaves a NULL in each of the three channels.
+    _require_clean(bins.where("NOT valid AND channel = 1").agg(F.sum("count")).first()[0])
     write_lines(_histogram_text(bins.drop("valid")), out)
     return _read_histogram_text(spark, out)
 
 
-def pixel_histogram_console_job(spark: SparkSession, data_dir: str, on_malformed: str = "empty",
-                                stream=None) -> DataFrame:
+def pixel_histogram_console_job(spark: SparkSession, data_dir: str, stream=None) -> DataFrame:
     """Strict histogram printed as ``(channel,intensity,count)`` lines.
 
     Bins are streamed to the console one partition at a time
@@ -450,9 +519,8 @@ def pixel_histogram_console_job(spark: SparkSession, data_dir: str, on_malformed
     partition.  Returns the bins.
     """
     bins = materialize(_strict_histogram(pixel_lines(spark, data_dir)), "strict-bins")
-    bad = bins.where(~F.col("valid")).agg(F.sum("count")).first()[0]
-    if bad:
-        return _strict_failure(spark, f"{bad // 3} malformed pixel lines", on_malformed, HISTOGRAM_SCHEMA)
+    # A malformed line leaves a NULL in each of the three channels.
+    _require_clean(bins.where("NOT valid AND channel = 1").agg(F.sum("count")).first()[0])
     hist = bins.drop("valid")
     _print_lines(hist.select(tuple_text("channel", "intensity", "count").alias("v")), stream)
     return hist
@@ -474,7 +542,7 @@ def pixel_histogram_bag_job(spark: SparkSession, data_dir: str, out_dir: str | N
     stores ``(channel,intensity),count`` lines (NULL as empty text).
     """
     out = out_dir or new_run_dir(spark, "pixel-histogram-bags")
-    _require_new(spark, out)
+    require_new(spark, out)
     hist = materialize(decoded_histogram(pixel_lines(spark, data_dir)), "decoded-bins")
     text = hist.select(F.concat(tuple_text("channel", "intensity"), F.lit(","),
                                 F.col("count").cast("string")).alias("value"))

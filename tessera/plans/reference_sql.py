@@ -128,6 +128,27 @@ SELECT 1 AS channel, red AS intensity, count(*) AS count FROM valid GROUP BY red
 UNION ALL SELECT 2, green, count(*) FROM valid GROUP BY green
 UNION ALL SELECT 3, blue, count(*) FROM valid GROUP BY blue"""
 
+CAMERA_DAY_DRIFT = f"""WITH {_VALID}, cam AS (
+  SELECT regexp_extract(file_name, '(^|/)(cam[0-9]+)_[^/]*$', 2) AS camera, CAST(captured_at AS DATE) AS day, red, green, blue
+  FROM valid WHERE captured_at IS NOT NULL),
+px AS (SELECT camera, day, 1 AS channel, red AS v FROM cam UNION ALL SELECT camera, day, 2, green FROM cam
+       UNION ALL SELECT camera, day, 3, blue FROM cam),
+h AS (SELECT camera, day, channel, v, count(*) AS c FROM px WHERE camera <> '' GROUP BY ALL),
+shares AS (SELECT *, sum(c) OVER (PARTITION BY camera, day, channel) AS n, sum(c) OVER (PARTITION BY camera, channel) AS whole,
+                  sum(c) OVER (PARTITION BY camera, channel, v) AS same FROM h)
+SELECT camera, day, channel, CAST(max(n) AS BIGINT) AS pixels,
+       CASE WHEN max(whole) > max(n) THEN sum(least(c / n, (same - c) / (whole - n))) END AS overlap
+FROM shares GROUP BY camera, day, channel"""
+
+EQUALIZE_PIXEL_FILES = f"""WITH latest AS ({LATEST_DELIVERY}),
+{_LENIENT.replace("FROM pixel_lines", "FROM latest")},
+ok AS (SELECT * FROM lenient WHERE red BETWEEN 0 AND 255 AND green BETWEEN 0 AND 255 AND blue BETWEEN 0 AND 255)
+SELECT file_name, line_no, """ + ", ".join(
+    f"""CASE WHEN n = m_{c} THEN {c} ELSE 255 * (c_{c} - m_{c}) // (n - m_{c}) END AS {c}""" for c in ("red", "green", "blue")) + """
+FROM (SELECT *, """ + ", ".join(f"min(c_{c}) OVER (PARTITION BY file_name) AS m_{c}" for c in ("red", "green", "blue")) + """
+      FROM (SELECT *, count(*) OVER (PARTITION BY file_name) AS n, """ + ", ".join(
+    f"count(*) OVER (PARTITION BY file_name ORDER BY {c}) AS c_{c}" for c in ("red", "green", "blue")) + " FROM ok))"
+
 PIXEL_LOAD_AUDIT = f"""WITH {_LENIENT}
 SELECT file_name, count(*) AS rows,
        sum(CASE WHEN line IS NOT NULL AND red IS NOT NULL AND green IS NOT NULL
@@ -324,6 +345,12 @@ sizes AS (SELECT label, count(*) AS size FROM cc GROUP BY label)
 SELECT CAST(rank AS INTEGER) AS rank, label, size FROM (
   SELECT *, row_number() OVER (ORDER BY size DESC, label) AS rank FROM sizes) WHERE rank <= 10"""
 
+GRAPH_FIVE_ROUND_CHECK = f"""WITH RECURSIVE {_COMPONENTS}, {_ENDPOINTS},
+{_rounds('SELECT id, id AS label FROM endpoints', 'arcs', 5)}
+SELECT cc.label AS component, count(*) AS size, count(DISTINCT l5.label) AS groups,
+       count(*) FILTER (WHERE l5.label <> cc.label) AS misplaced
+FROM cc JOIN l5 ON l5.id = cc.id GROUP BY cc.label"""
+
 # --- matrices ----------------------------------------------------------------
 
 SCAN_MATRIX_CELLS = "SELECT matrix, i, j, v FROM matrix_cells WHERE v IS NOT NULL"

@@ -14,9 +14,10 @@ from tessera.functions.encoding import key_value_text, space_text
 from tessera.operators.relational import (broadcast_if_small, distinct_rows, equi_join,
                                           flatten_bag, group_average, group_to_bag)
 from tessera.session import new_run_dir
+from tessera.sources.delimited import typed_fields
 from tessera.sources.tables import depts, staff, xy_readings
 from tessera.sources.tagged import scan_tagged
-from tessera.sources.text import write_lines
+from tessera.sources.text import read_lines, require_new, write_lines
 
 # A department's bag is split into parts of about this many staff before
 # flattening, so that a very large department never becomes one row.
@@ -42,9 +43,29 @@ def staff_dept_join_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes ``dno<TAB>ename dname`` lines and returns (dno, ename, dname).
     """
-    out = out_dir or new_run_dir(spark, "staff-dept-join")
-    s = staff(spark, data_dir).select("ename", "dno")
-    d = depts(spark, data_dir).select("dname", "dno")
+    return _pairs_to_text(staff(spark, data_dir).select("ename", "dno"), depts(spark, data_dir).select("dname", "dno"),
+                          out_dir or new_run_dir(spark, "staff-dept-join"))
+
+
+def join_text_folders(spark: SparkSession, staff_dir: str, dept_dir: str, out_dir: str) -> DataFrame:
+    """The same join over text files: ``ename,dno,...`` lines in ``staff_dir``, ``dname,dno`` lines in ``dept_dir``.
+
+    Lines without a 32-bit integer as second field go to
+    ``<out_dir>-quarantine`` with the file they stand in.  Fails if an output
+    folder exists.
+    """
+    require_new(spark, out_dir, out_dir + "-pairs", out_dir + "-quarantine")
+    sides = [typed_fields(read_lines(spark, path), f"{name} STRING, dno INT", keep=("file_name", "line"))
+             for path, name in ((staff_dir, "ename"), (dept_dir, "dname"))]
+    bad = [side.where("NOT valid").select("file_name", "line") for side in sides]
+    bad[0].unionByName(bad[1]).write.parquet(out_dir + "-quarantine")
+    s, d = (side.where("valid").drop("file_name", "line", "valid") for side in sides)
+    return _pairs_to_text(s, d, out_dir)
+
+
+def _pairs_to_text(s: DataFrame, d: DataFrame, out: str) -> DataFrame:
+    """Join staff and departments on dno; keep the pairs in ``<out>-pairs`` and write them to ``out`` as text."""
+    spark = s.sparkSession
     pairs = equi_join(s, d, "dno").select("dno", "ename", "dname")
     pairs.write.mode("errorifexists").parquet(out + "-pairs")
     result = spark.read.parquet(out + "-pairs")

@@ -100,11 +100,6 @@ class HadoopFS:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
-    def write_marker(self, path: str) -> None:
-        """Create an empty file, e.g. a completion marker."""
-        p, fs = self._fs(path)
-        fs.create(p, True).close()
-
     def delete_own(self, path: str) -> None:
         """Delete a folder this process created earlier in the same run."""
         p, fs = self._fs(path)

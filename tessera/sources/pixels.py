@@ -24,13 +24,6 @@ class MalformedInputError(RuntimeError):
     """Raised when a strict read meets a line that does not parse."""
 
 
-def with_pixel_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add lenient ``red``, ``green``, ``blue`` and a ``valid`` flag."""
-    ch = pixel_channels(line_col)
-    return lines.select("*", ch["red"].alias("red"), ch["green"].alias("green"),
-                        ch["blue"].alias("blue"), is_valid_pixel(line_col).alias("valid"))
-
-
 def scan_pixels_lenient(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """One row per line: ``keep`` columns, then nullable red, green, blue."""
     ch = pixel_channels("line")

@@ -11,6 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.encoding import comma_text, key_value_text
+from tessera.session import HadoopFS
+
+
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work is done if an output folder already exists."""
+    for path in paths:
+        if HadoopFS(spark).exists(path):
+            raise FileExistsError(f"output folder already exists: {path}")
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
