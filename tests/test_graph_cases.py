@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+from collections import deque
+
 import pytest
 
 from tessera.operators import graph as g
 from tessera.plans import graphs
+from tessera.sources.snapshot import snapshot_state
 from tests.tables import adjacency_rows, write_tables
 
 # Expected {label: size} after five rounds: (lines, adopt, declared, endpoints).
@@ -36,8 +40,12 @@ def test_sizes_text_in_label_order(spark, tmp_path):
     d = write_tables(spark, str(tmp_path), adjacency_lines=adjacency_rows(["1,2", "2,1", "9", "30,31"]))
     out = str(tmp_path / "sizes")
     graphs.graph_sizes_adopt_job(spark, d, out_dir=out)
-    lines = [r[0] for r in spark.read.text(out).collect()]
-    assert sorted(lines, key=lambda s: int(s.split("\t")[0])) == ["1\t2", "9\t1", "30\t2"]
+    assert _written(out) == ["1\t2", "9\t1", "30\t2"]
+
+
+def _written(folder: str) -> list[str]:
+    """Lines of the text files in ``folder``, in the order of their names."""
+    return [line for part in sorted(glob.glob(f"{folder}/part-*")) for line in open(part).read().splitlines()]
 
 
 def test_split_sources_give_the_same_labels(spark, tmp_path):
@@ -73,6 +81,75 @@ def test_resume_after_stop_matches_unbroken_run(spark, data_root, tmp_path):
         assert resumed == whole
 
 
+def test_resume_starts_from_the_saved_labels(spark, tmp_path):
+    # The saved second round has a label that no run from the start could give.
+    d = write_tables(spark, str(tmp_path / "t"), adjacency_lines=adjacency_rows(["1,2", "2,3", "3,4"]))
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    snapshot_state(spark.createDataFrame([(1, -7, True), (2, 1, False), (3, 1, False)], g.STATE_SCHEMA), state, 2)
+    assert _sizes(graphs.resume_sizes_job(spark, d, state, out_dir=out)) == {-7: 4}
+    assert _written(out) == ["-7\t4"]
+
+
+def test_components_job_writes_sizes_and_quarantine(spark, tmp_path):
+    d = write_tables(spark, str(tmp_path / "t"), adjacency_lines=adjacency_rows(["3,2", "9", "x,1", "10,11,12"]))
+    out = str(tmp_path / "out")
+    graphs.graph_components_converged_job(spark, d, out)
+    assert _written(out) == ["2\t2", "9\t1", "10\t3"]
+    assert [tuple(r) for r in spark.read.parquet(out + "-quarantine").collect()] == [("g.txt", 3, "x,1")]
+    with pytest.raises(FileExistsError):
+        graphs.graph_components_converged_job(spark, d, out)
+
+
+def test_hop_distances_match_a_breadth_first_search(spark, tmp_path):
+    # A hub, a long chain, a cycle, a one-way arc into the source, and vertices out of reach.
+    lines = (["5," + ",".join(map(str, range(100, 140))), "5,200", "7,5", "300,301", "400", "139,5,139"]
+             + [f"{i},{i + 1}" for i in range(200, 212)] + ["212,200"])
+    d = write_tables(spark, str(tmp_path), adjacency_lines=adjacency_rows(lines))
+    out: dict[int, set[int]] = {}
+    for head, *tail in (map(int, line.split(",")) for line in lines):
+        out.setdefault(head, set()).update(tail)
+    vertices = set(out).union(*out.values())
+    hops, queue = {5: 0}, deque([5])
+    while queue:
+        u = queue.popleft()
+        for v in out.get(u, set()) - set(hops):
+            hops[v] = hops[u] + 1
+            queue.append(v)
+    assert {r["id"]: r["hops"] for r in graphs.graph_hop_distances(spark, d).collect()} == {v: hops.get(v) for v in vertices}
+    from_chain = {r["id"]: r["hops"] for r in graphs.graph_hop_distances(spark, d, source=211).collect()}
+    assert (from_chain[211], from_chain[200], from_chain[210], from_chain[5]) == (0, 2, 12, None)
+
+
+def test_page_ranks_are_within_one_percent(spark, tmp_path):
+    # Vertex 4 has no neighbours, 5 links to itself, and one arc is repeated.
+    lines = ["1,2,3", "1,2", "2,3", "3,1,4", "5,5,1", "6,1", "7,1", "8"]
+    d = write_tables(spark, str(tmp_path), adjacency_lines=adjacency_rows(lines))
+    out = {1: {2, 3}, 2: {3}, 3: {1, 4}, 4: set(), 5: {5, 1}, 6: {1}, 7: {1}, 8: set()}
+    rank = dict.fromkeys(out, 1 / 8)
+    for _ in range(300):
+        idle = sum(rank[u] for u in out if not out[u])
+        rank = {v: 0.15 / 8 + 0.85 * (sum(rank[u] / len(out[u]) for u in out if v in out[u]) + idle / 8) for v in out}
+    got = {r["id"]: r["rank"] for r in graphs.graph_page_ranks(spark, d).collect()}
+    assert got == pytest.approx(rank, rel=0.01)
+    assert sum(got.values()) == pytest.approx(1)
+
+
+def test_vertex_program_with_split_hubs_gives_the_same_values(spark, tmp_path):
+    lines = ["50," + ",".join(map(str, range(51, 90)))] + [f"{i},50,3" for i in range(60, 90)] + ["3,2", "2,60"]
+    d = write_tables(spark, str(tmp_path), adjacency_lines=adjacency_rows(lines))
+    arcs = g.adjacency_to_edges(graphs.parsed(spark, d))
+    vertices = g.graph_from_edges(arcs).toDF("id", "value")
+    runs = [sorted(g.pregel(vertices, arcs, g.min_id_or_label_rule, max_rounds=5, hot_degree=h).collect()) for h in (None, 3)]
+    assert runs[0] == runs[1]
+
+
+def test_graph_jobs_on_an_empty_table(spark, tmp_path):
+    d = write_tables(spark, str(tmp_path), adjacency_lines=[])
+    for query in (graphs.graph_hop_distances, graphs.graph_page_ranks, graphs.graph_five_round_check,
+                  graphs.graph_components_converged_job):
+        assert query(spark, d).count() == 0
+
+
 def test_pregel_with_id_or_label_rule_equals_endpoint_policy(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert sorted(graphs.pregel_min_label(spark, d).collect()) == sorted(

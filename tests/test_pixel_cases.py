@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from tessera.__main__ import main
 from tessera.operators.histogram import channel_histogram, merge_histograms
 from tessera.plans import pixel_tables, pixels
 from tessera.sources import pixels as px
 from tessera.sources.tables import pixel_lines
-from tests.tables import pixel_rows, write_tables
+from tests.tables import T0, pixel_rows, write_tables
 
 # Made-up pixel lines: (line, valid?, lenient (red, green, blue)).
 LINES = [
@@ -51,9 +53,9 @@ def test_validation_and_lenient_fields(spark, odd_pixels):
 
 
 def test_strict_read_returns_nothing_or_raises(spark, odd_pixels):
-    assert pixels.scan_pixels_strict(spark, odd_pixels).count() == 0
+    assert pixels.pixels_if_clean(spark, odd_pixels).count() == 0
     with pytest.raises(px.MalformedInputError):
-        pixels.scan_pixels_strict(spark, odd_pixels, on_malformed="raise")
+        pixels.scan_pixels_strict(spark, odd_pixels)
 
 
 def test_strict_guard_survives_column_pruning(spark, odd_pixels):
@@ -74,18 +76,49 @@ def test_strict_jobs_on_clean_input(spark, tmp_path):
 
 def test_strict_job_writes_nothing_on_bad_input(spark, odd_pixels, tmp_path):
     out = str(tmp_path / "never")
-    assert pixels.pixel_histogram_strict_job(spark, odd_pixels, out_dir=out).count() == 0
+    with pytest.raises(px.MalformedInputError):
+        pixels.pixel_histogram_strict_job(spark, odd_pixels, out_dir=out)
     assert not os.path.exists(out)
+    assert pixels.histogram_if_clean(spark, odd_pixels).count() == 0
+    assert pixels.console_histogram_if_clean(spark, odd_pixels).count() == 0
+
+
+def test_histogram_of_a_text_folder_from_the_command_line(spark, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    (folder / "a.csv").write_text("1,2,3\n1,2,300,9\nred,green,blue\n")
+    (folder / "b.csv").write_text(" 1 ,5,3\n\n")
+    main(["pixels.histogram_of_text_folder", str(folder), out])
+    assert sorted(r[0] for r in spark.read.text(out).collect()) == ["1 1\t3", "2 2\t2", "2 5\t1", "3 3\t2", "3 300\t1"]
+    bad = {(os.path.basename(r["file_name"]), r["line"]) for r in spark.read.parquet(out + "-quarantine").collect()}
+    assert bad == {("a.csv", "red,green,blue"), ("b.csv", "")}
+    with pytest.raises(FileExistsError):
+        pixels.histogram_of_text_folder(spark, str(folder), out)
+
+
+def test_equalized_pixels_spread_over_the_whole_range(spark, tmp_path):
+    lines = ["10,7,0", "10,7,255", "20,7,0", "30,7,9", "256,7,0", "x,7,0"]
+    d = write_tables(spark, str(tmp_path), pixel_lines=pixel_rows(lines))
+    got = [tuple(r)[1:] for r in pixels.equalize_pixel_files(spark, d).orderBy("line_no").collect()]
+    assert got == [(1, 0, 7, 0), (2, 0, 7, 255), (3, 127, 7, 0), (4, 255, 7, 127)]
+
+
+def test_drift_of_a_camera_that_went_dark(spark, tmp_path):
+    day = [T0 + dt.timedelta(days=n) for n in range(3)]
+    rows = [("capture/cam7_01.csv", n, line, day[d], T0) for n, (d, line) in enumerate(
+        [(0, "5,5,5"), (0, "6,6,6"), (1, "5,5,5"), (1, "6,6,6"), (2, "0,5,5")])] + [("cam8_1", 1, "1,1,1", day[0], T0), ("other", 1, "1,1,1", day[0], T0)]
+    d = write_tables(spark, str(tmp_path), pixel_lines=rows)
+    red = {(r["camera"], r["day"].day - T0.day): r["overlap"] for r in pixels.camera_day_drift(spark, d).where("channel = 1").collect()}
+    assert red == {("cam7", 0): pytest.approx(2 / 3), ("cam7", 1): pytest.approx(2 / 3), ("cam7", 2): 0, ("cam8", 0): None}
 
 
 @pytest.mark.parametrize("red,expected", [(255, (1, 255)), (999, (1, 999)), (1000, (1, 0)),
                                           (10000, (2, 0)), (-1, (0, 999)), (None, (None, None))])
 def test_offset_encode_then_decode(spark, tmp_path, red, expected):
-    line = f"{red},0,0" if red is not None else "x,0,0"
+    line = f"{red},7,7" if red is not None else "x,7,7"
     d = write_tables(spark, str(tmp_path / "t"), pixel_lines=pixel_rows([line]))
-    rows = pixels.offset_decode_rows(spark, d).where("channel IS NULL OR channel <= 2").collect()
-    red_row = [r for r in rows if (r["channel"], r["intensity"]) == expected]
-    assert red_row, rows
+    rows = sorted(((r["channel"], r["intensity"]) for r in pixels.offset_decode_rows(spark, d).collect()), key=repr)
+    assert rows == sorted([expected, (2, 7), (3, 7)], key=repr)
 
 
 def test_channel_counts_sum_to_valid_rows(spark, data_root):
@@ -133,7 +166,7 @@ def test_sorted_outputs(spark, data_root, tmp_path):
     out = str(tmp_path / "files")
     pixels.histogram_sorted_files(spark, d, n=4, out_dir=out)
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
-    assert 1 <= len(parts) <= 4
+    assert len(parts) == 4
     for f in parts:
         rows = [tuple(int(x) for x in ln.replace("\t", " ").split()) for ln in open(os.path.join(out, f))]
         assert rows == sorted(rows)

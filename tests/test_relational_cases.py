@@ -30,6 +30,18 @@ def test_join_pairs_and_text(spark, tmp_path):
     assert "2\tbo chu  ADMIN " in text and len(text) == 5
 
 
+def test_join_of_text_folders(spark, tmp_path):
+    for name, text in {"staff": "Ana Lee, 1 ,1 Main St\nBo,Chu,2\nCy,,3 Elm\n,2\nDi,3000000000\n", "depts": "Sales,1\n ADMIN ,2\nNowhere,\n"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.txt").write_text(text)
+    out = str(tmp_path / "out")
+    pairs = staff.join_text_folders(spark, str(tmp_path / "staff"), str(tmp_path / "depts"), out)
+    assert sorted(map(tuple, pairs.collect())) == [(1, "Ana Lee", "Sales"), (2, "", " ADMIN ")]
+    assert sorted(r[0] for r in spark.read.text(out).collect()) == ["1\tAna Lee Sales", "2\t  ADMIN "]
+    assert sorted(r["line"] for r in spark.read.parquet(out + "-quarantine").collect()) == [
+        "Bo,Chu,2", "Cy,,3 Elm", "Di,3000000000", "Nowhere,"]
+
+
 def test_headcount_per_department(spark, tmp_path):
     d = _data(spark, tmp_path)
     got = sorted((r["dname"], r["dno"], r["headcount"]) for r in staff.staff_per_department(spark, d).collect())
