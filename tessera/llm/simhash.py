@@ -96,7 +96,26 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that have a near duplicate of smaller id; all columns stay."""
-    found = near_duplicates(docs, words, id_col, text_col)
-    gone = found.where("component_id < doc_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, that of the smallest id; all columns stay.
+
+    A null id comes after all others.  Rows that share their id are told apart
+    by their texts, and of rows alike in both any one stays.
+    """
+    digest = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    rows = materialize(docs.select(F.col(id_col).alias("id"), digest.alias("digest"), fingerprint_column(F.col(text_col), words).alias("fp"))
+                       .groupBy("fp", "id", "digest").agg(F.count("*").alias("n")), "simhash")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest", "n")
+    prints = materialize(rows.groupBy("fp").agg(F.min(order).alias("first")), "simhash")
+    ids = prints.select(F.col("fp").alias("id"), "fp")
+    joined = connected_components(ids.select("id"), links(ids).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    labels = materialize(prints.join(joined, prints["fp"] == joined["id"]).select("fp", "first", "label"), "simhash")
+    kept = materialize(labels.groupBy("label").agg(F.min("first").alias("kept")), "simhash")
+    chosen = labels.join(kept, "label").select("fp", "kept")
+    same = lambda keys: docs[id_col].eqNullSafe(keys["_id"]) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == keys["_digest"])
+    gone = materialize(rows.join(chosen, "fp").where(~(F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("digest") == F.col("kept.digest"))))
+                       .select(F.col("id").alias("_id"), F.col("digest").alias("_digest")), "simhash")
+    left = docs.join(gone, same(gone), "left_anti")
+    repeated = materialize(kept.where("kept.n > 1").select(F.col("kept.id").alias("_id"), F.col("kept.digest").alias("_digest")), "simhash")
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, same(repeated), "left_anti").unionByName(left.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col]))

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tessera.llm import simhash
 from tests.llm.brute import components, sentence, table
@@ -47,3 +48,11 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_equal_and_of_null_ids(spark):
+    docs = table(spark, ["a b c d", "quite another text", "a third text of its own"])
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    kept = simhash.keep_one_of_each(docs.where("doc_id < 2").unionByName(docs.where("doc_id = 0")).unionByName(unnamed).unionByName(unnamed))
+    assert sorted((r["doc_id"] is None, r["text"]) for r in kept.collect()) == [
+        (False, "a b c d"), (False, "quite another text"), (True, "a third text of its own")]
