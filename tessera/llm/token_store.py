@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text import id_and_text
 
-#: Documents whose ids train the dictionary, and the tokens taken from each.
+#: Documents whose ids train the dictionary (about so many, at most twice that), and the tokens taken from each.
 DICTIONARY_DOCUMENTS = 1000
 DICTIONARY_TOKENS = 4000
 DICTIONARY_BYTES = 65536
@@ -124,6 +124,12 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return (b"".join(samples)[-DICTIONARY_BYTES:] + bytes(8))
 
 
+def dictionary_sample(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows that train the dictionary, chosen by id and text together, as many rows can share either."""
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(n_rows, 1))) < DICTIONARY_DOCUMENTS
+    return rows.where(chosen).limit(2 * DICTIONARY_DOCUMENTS)
+
+
 def write_token_store(docs: DataFrame, vocabulary: str, path: str, end_id: int,
                       shards: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append ``end_id`` and write the store to the new folder ``path``.
@@ -143,8 +149,7 @@ def write_token_store(docs: DataFrame, vocabulary: str, path: str, end_id: int,
         encoder = WordEncoder.of(shared.value)
         return texts.map(lambda t: encoder.encode(t)[:encoder.width * DICTIONARY_TOKENS])
 
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(n_rows, 1))) < DICTIONARY_DOCUMENTS
-    samples = [r[0] for r in rows.where(chosen).select(sample_ids("text")).collect()]
+    samples = [r[0] for r in dictionary_sample(rows, n_rows).select(sample_ids("text")).collect()]
     dictionary = train_dictionary(sorted(bytes(x) for x in samples))
     crc, width = zlib.crc32(dictionary), WordEncoder.of(vocabulary).width
     spark.createDataFrame([(crc, bytearray(dictionary))], "crc32 BIGINT, content BINARY").coalesce(1).write.parquet(

@@ -72,3 +72,10 @@ def test_empty_table_gives_an_empty_store(spark, tmp_path):
     path = str(tmp_path / "store")
     token_store.write_token_store(table(spark, ["x"]).limit(0), tokenizer_file("word_bpe_49k.json").decode(), path, end_id=1)
     assert token_store.read_token_store(spark, path).count() == 0
+
+
+def test_few_rows_train_the_dictionary_whatever_their_ids(spark):
+    unnamed = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert 500 < token_store.dictionary_sample(unnamed, 20_000).count() < 1500
+    alike = unnamed.withColumn("text", F.lit("x"))
+    assert token_store.dictionary_sample(alike, 1).count() == 2 * token_store.DICTIONARY_DOCUMENTS
