@@ -26,6 +26,8 @@ from tessera.sources.snapshot import materialize
 FEATURES = 1 << 16
 #: Pages that a host's domain, or a domain's fellow domains, count for; likewise for declarations and suffixes.
 PRIOR_PAGES = 5.0
+#: Part of each language's model that is spread evenly over all features, so that an unseen trigram costs the same whatever the corpus holds.
+UNSEEN = 0.1
 #: Neighbouring trigrams share their letters, so each speaks for a third of one.
 WEIGHT = 1 / 3
 
@@ -69,7 +71,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> L
     languages = sorted(counts["label"].unique())
     table = np.zeros((FEATURES, len(languages)))
     table[counts["feature"], np.searchsorted(languages, counts["label"])] = counts["n"]
-    return LanguageModel(languages, np.log((table + 0.1) / (table.sum(0) + 0.1 * FEATURES)))
+    return LanguageModel(languages, np.log((1 - UNSEEN) * table / np.maximum(table.sum(0), 1) + UNSEEN / FEATURES))
 
 
 def identify(rows: DataFrame, model: LanguageModel, row_id: Column, text: Column, host: Column, declared: Column) -> DataFrame:

@@ -31,3 +31,14 @@ def test_rejected_documents_go_and_columns_stay(spark):
     kept = language_id.in_known_language(docs)
     assert kept.columns == docs.columns and 30 not in {r["doc_id"] for r in kept.collect()} and kept.count() == 32
     assert language_id.in_known_language(docs.limit(0)).count() == 0
+
+
+def test_a_document_is_judged_alike_by_models_of_any_size(spark):
+    text = "the house that was there with them "
+    made_up_key = "9f3k2q8z7x1v5j0w4y6b" * 3  # invented, opens nothing
+    page = spark.createDataFrame([(1, text + made_up_key), (2, "\u0416\u0424\u0429" * 20)], "id BIGINT, text STRING")
+    none = F.lit(None).cast("string")
+    for size in (1, 100, 30_000):
+        model = language_id.train(spark.createDataFrame([(text * size, "en")], "text STRING, lang STRING"))
+        got = {r["id"]: r["language"] for r in language_id.identify(page, model, F.col("id"), F.col("text"), none, none).collect()}
+        assert got == {1: "en", 2: None}, size
