@@ -1,7 +1,8 @@
 """License statements in prose, found by ordered signature rules.
 
 A rule is a regular expression over a text's words, made from one of the
-licenses and one of the ways to state it below, with a keyword that a text
+licenses and one of the ways to state it below or taken from a license's own
+text, with a keyword that a text
 must hold before the expression is tried.  Of detections that overlap, one
 that lies inside another is dropped; of equal ones the earlier way of stating
 stays.  Everything is row by row in DataFrame functions, without a shuffle.
@@ -18,37 +19,16 @@ from tessera.llm.text import text_of
 LICENSES = [
     ("mit", "mit", "mit"),
     ("mit-0", "mit", "mit (?:0|no attribution)"),
-    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?1 1"),
-    ("apache-2", "apache", "(?:apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?|asl ?2(?: 0)?)"),
-    ("gpl-1", "gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?"),
-    ("gpl-2", "gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3", "gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?"),
-    ("lgpl-2.1", "lgpl|lesser general", "(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2(?: 1)?"),
-    ("lgpl-3", "lgpl|lesser general", "(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3", "agpl|affero", "(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?"),
     ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("0bsd", "bsd", "(?:0bsd|bsd 0 clause|zero clause bsd)"),
     ("isc", "isc", "isc"),
-    ("mpl-1.1", "mpl|mozilla", "(?:mozilla public license|mpl)(?: version| v)? ?1 1"),
-    ("mpl-2", "mpl|mozilla", "(?:mozilla public license|mpl)(?: version| v)? ?2(?: 0)?"),
-    ("epl-1", "epl|eclipse", "(?:eclipse public license|epl)(?: version| v)? ?1(?: 0)?"),
-    ("epl-2", "epl|eclipse", "(?:eclipse public license|epl)(?: version| v)? ?2(?: 0)?"),
-    ("cddl-1", "cddl|common development", "(?:common development and distribution license|cddl)(?: version| v)?(?: ?1(?: 0)?)?"),
-    ("cpl-1", "common public", "common public license(?: version| v)?(?: ?1(?: 0)?)?"),
-    ("eupl-1.2", "eupl|european union public", "(?:european union public licen[cs]e|eupl)(?: version| v)? ?1 2"),
-    ("artistic-1", "artistic", "artistic(?: license)?(?: version| v)? ?1(?: 0)?"),
-    ("artistic-2", "artistic", "artistic(?: license)?(?: version| v)? ?2(?: 0)?"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("boost-1", "boost|bsl", "(?:boost software(?: license)?|bsl)(?: version| v)?(?: ?1(?: 0)?)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("python-2", "python|psf", "(?:python software foundation|psf|python)(?: license)?(?: version| v)? ?2(?: 0)?"),
     ("openssl", "openssl", "openssl"),
     ("postgresql", "postgresql", "postgresql"),
-    ("ofl-1.1", "ofl|open font", "(?:sil )?(?:open font license|ofl)(?: version| v)?(?: ?1 1)?"),
-    ("odbl-1", "odbl|open database", "(?:open database license|odbl)(?: version| v)?(?: ?1(?: 0)?)?"),
     ("cc0-1", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("cc-by", "cc by|attribution", "(?:cc by|creative commons attribution)(?: [1-4] 0)?"),
     ("cc-by-sa", "cc by|attribution", "(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] 0)?"),
@@ -58,13 +38,32 @@ LICENSES = [
     ("cc-by-nc-nd", "cc by|attribution", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s?)(?: [1-4] 0)?"),
 ]
 
+#: Licenses with versions: label without a version, keyword, name, name that needs no version, and label and number of each version.
+FAMILIES = [
+    ("apache", "apache|asl", "(?:apache(?: software)?(?: licen[cs]e)?|asl)", "(?:apache(?: software)? licen[cs]e|asl)", [("apache-1.1", "1 1"), ("apache-2", "2(?: 0)?")]),
+    ("gpl", "gpl|general public", "(?:gnu )?(?:gpl|general public licen[cs]e)", "(?:gnu gpl|gpl|gnu general public licen[cs]e|general public licen[cs]e)", [("gpl-1", "1(?: 0)?"), ("gpl-2", "2(?: 0)?"), ("gpl-3", "3(?: 0)?")]),
+    ("lgpl", "lgpl|lesser general|library general", "(?:gnu )?(?:lgpl|(?:lesser|library) general public licen[cs]e)", None, [("lgpl-2", "2(?: 0)?"), ("lgpl-2.1", "2 1"), ("lgpl-3", "3(?: 0)?")]),
+    ("agpl", "agpl|affero", "(?:gnu )?(?:agpl|affero general public licen[cs]e)", None, [("agpl-3", "3(?: 0)?")]),
+    ("mpl", "mpl|mozilla", "(?:mozilla public licen[cs]e|mpl)", None, [("mpl-1.1", "1 1"), ("mpl-2", "2(?: 0)?")]),
+    ("epl", "epl|eclipse", "(?:eclipse public licen[cs]e|epl)", None, [("epl-1", "1(?: 0)?"), ("epl-2", "2(?: 0)?")]),
+    ("cddl-1", "cddl|common development", "(?:common development and distribution licen[cs]e|cddl)", None, [("cddl-1", "1(?: 0)?")]),
+    ("cpl-1", "common public", "common public licen[cs]e", None, [("cpl-1", "1(?: 0)?")]),
+    ("eupl", "eupl|european union public", "(?:european union public licen[cs]e|eupl)", None, [("eupl-1.2", "1 2")]),
+    ("artistic", "artistic", "artistic(?: licen[cs]e)?", "artistic licen[cs]e", [("artistic-1", "1(?: 0)?"), ("artistic-2", "2(?: 0)?")]),
+    ("boost-1", "boost|bsl", "(?:boost software(?: licen[cs]e)?|bsl)", "(?:boost software licen[cs]e|bsl)", [("boost-1", "1(?: 0)?")]),
+    ("python", "python|psf", "(?:python software foundation|psf|python)(?: licen[cs]e)?", "(?:python(?: software foundation)?|psf) licen[cs]e", [("python-2", "2(?: 0)?")]),
+    ("ofl-1.1", "ofl|open font", "(?:sil )?(?:open font licen[cs]e|ofl)", None, [("ofl-1.1", "1 1")]),
+    ("odbl-1", "odbl|open database", "(?:open database licen[cs]e|odbl)", None, [("odbl-1", "1(?: 0)?")]),
+    ("bsd", "bsd", "bsd(?: style)? licen[cs]e", None, []),
+]
+
 #: Ways to state a license, the surest first, and how sure each is.
 STATEMENTS = [
     ("spdx license identifier {}", 1.0),
-    ("(?:licen[cs]ed|released|distributed|available|published|provided|covered|made available) under(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?", 1.0),
+    ("(?:licen[cs]ed|released|distributed|available|published|provided|covered|made available) under(?: the)?(?: terms of)?(?: the| an?)? {}(?: licen[cs]e)?", 1.0),
     ("subject to(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?", 0.9),
     ("licen[cs]e(?: is|:)? {}", 0.8),
-    ("under(?: the)? {}(?: licen[cs]e)?", 0.8),
+    ("under(?: the)?(?: terms of)?(?: the| an?)? {}(?: licen[cs]e)?", 0.8),
     ("{} licen[cs]e", 0.7),
 ]
 
@@ -75,20 +74,48 @@ OTHERS = [
     ("proprietary", "proprietary", "proprietary and confidential", 0.8),
 ]
 
+#: Sentences of the licenses' own texts and of the notices they ask for: label, keyword, expression.
+TEXTS = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge(?: to any person obtaining a copy)?"),
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms(?: with or without modification)?(?: are permitted)?"),
+    ("bsd-3-clause", "endorse or promote", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("apache-2", "in compliance", "licen[cs]ed under the apache licen[cs]e version 2 0 the licen[cs]e you may not use this file except in compliance with the licen[cs]e"),
+    ("gpl", "verbatim copies", "everyone is permitted to copy and distribute verbatim copies of this licen[cs]e document"),
+    ("gpl", "copyleft", "the gnu general public licen[cs]e is a free copyleft licen[cs]e for software and other kinds of works"),
+    ("zlib", "freely", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the", "do what the fuck you want to public licen[cs]e"),
+    ("cc0-1", "associated a work", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("proprietary", "strictly prohibited", "unauthori[sz]ed copying of this file via any medium is strictly prohibited"),
+]
+
 #: Phrases that always count, wherever their words stand together.
 PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
 
-#: A text is looked at closely if it holds one of these, in lower case.  Every rule's matches hold one.
-GATE = ["licen", "under", "subject to", "cc", "reserved", "public domain", "proprietary"]
+#: A text is looked at closely if it holds one of these, in lower case.  Every rule's matches hold one, within a word, as line breaks can part words.
+GATE = ["licen", "under", "subject", "cc", "reserved", "domain", "proprietary", "permi", "redistribution", "advertising", "prohibited", "gpl", "asl",
+        "mpl", "epl", "cddl", "eupl", "bsl", "ofl", "odbl"]
 
 #: ASCII characters that are no part of a word.
 BETWEEN = r"\x00-/:-@\[-`{-\x7F"
 
 
+def _versions(alone: bool) -> list[tuple[str, str, str]]:
+    """Label, keyword and name of each version of ``FAMILIES``, the number after the name or before it; ``alone`` for names that say by themselves that they are a license's."""
+    names = [(keyword, alone and full or name, versions) for _, keyword, name, full, versions in FAMILIES]
+    return [(label, keyword, f"(?:{name}(?: as published by the free software foundation(?: either)?)?(?: ?v(?:ersion)?)? ?{n}|v(?:ersion)? ?{n} of the {name})")
+            for keyword, name, versions in names for label, n in versions]
+
+
 def rules() -> list[tuple[str, str, str, float]]:
     """Label, keywords, expression and certainty of every rule, the surest way of stating first."""
-    named = [(label, keyword, form.format(name), sure) for form, sure in STATEMENTS for label, keyword, name in LICENSES]
-    return named + OTHERS
+    bare = [(label, keyword, full or name) for label, keyword, name, full, _ in FAMILIES]
+    named = [(label, keyword, form.format(name), sure) for form, sure in STATEMENTS for label, keyword, name in LICENSES + _versions(False) + bare]
+    return [(*text, 1.0) for text in TEXTS] + named + [(*name, 0.7) for name in _versions(True) + bare] + OTHERS
 
 
 def _words(text: Column) -> Column:
@@ -131,15 +158,17 @@ def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     letters and digits, A-Z in lower case; all characters beyond ASCII count
     as letters.  A null text counts as empty.
     """
-    table = F.array(*(F.struct(F.array(*map(F.lit, keyword.split("|"))).alias("keywords"), F.lit(label).alias("label"), F.lit(expression).alias("expression"),
-                               F.lit(rank).alias("rank"), F.lit(sure).alias("sure")) for rank, (label, keyword, expression, sure) in enumerate(rules())))
+    by_keyword: dict[str, list[Column]] = {}
+    for rank, (label, keyword, expression, sure) in enumerate(rules()):
+        by_keyword.setdefault(keyword, []).append(F.struct(F.lit(label).alias("label"), F.lit(expression).alias("expression"), F.lit(rank).alias("rank"), F.lit(sure).alias("sure")))
+    table = F.array(*(F.struct(F.array(*map(F.lit, keyword.split("|"))).alias("keywords"), F.array(*some).alias("rules")) for keyword, some in by_keyword.items()))
     text, words = F.col("text"), F.col("words")
     low = F.lower(text)
     gate = F.lit(False)
     for part in GATE:
         gate = gate | F.contains(low, F.lit(part))
     base = F.flatten(F.array(*(_detections(words, F.lit(label), F.lit(phrase), F.lit(-1), F.lit(1.0)) for label, phrase in PHRASES)))
-    tried = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(words, k)))
+    tried = F.flatten(F.transform(F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(words, k))), lambda r: r["rules"]))
     found = F.flatten(F.transform(tried, lambda r: _detections(words, r["label"], r["expression"], r["rank"], r["sure"])))
     rows = (docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
             .select("doc_id", F.regexp_count("text", F.lit(f"[^{BETWEEN}]+")).cast("long").alias("n_words"), F.when(gate, _words(text)).alias("words"))

@@ -1,4 +1,6 @@
+import random
 import re
+from re import _parser
 
 from tessera.llm import license_rules
 from tests.llm.brute import table
@@ -36,3 +38,53 @@ def test_phrases_and_labels(spark):
 def test_hundreds_of_rules_and_empty_table(spark):
     assert len(license_rules.rules()) > 200
     assert license_rules.detect(table(spark, ["x"]).limit(0)).count() == 0
+
+
+SENTENCES = {
+    "This tool is licensed under GPLv3.": "gpl-3",
+    "It was released under the GNU General Public License.": "gpl",
+    "See version 3 of the GNU General Public License for details.": "gpl-3",
+    "You can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License": "gpl-2",
+    "The library has a BSD license.": "bsd",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "This work is in the public\ndomain.": "public-domain",
+    "The code is subject\nto the GPL version 2": "gpl-2",
+    "Licensed under ASL 2.0": "apache-2",
+    "Licensed under the LGPLv2.1": "lgpl-2.1",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "The server runs under Apache and Python.": "",
+}
+
+
+def test_sentences_as_they_are_written(spark):
+    got = {r["doc_id"]: r["labels"] for r in license_rules.detect(table(spark, list(SENTENCES))).collect()}
+    assert {text: got[i] for i, text in enumerate(SENTENCES)} == SENTENCES
+
+
+def example(rng, parts):
+    """A text that a parsed expression matches."""
+    out = ""
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                out += chr(value)
+            case "IN":
+                out += chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])
+            case "BRANCH":
+                out += example(rng, rng.choice(value[1]))
+            case "SUBPATTERN":
+                out += example(rng, value[3])
+            case "MAX_REPEAT":
+                out += "".join(example(rng, value[2]) for _ in range(rng.randint(value[0], value[1])))
+    return out
+
+
+def test_what_a_rule_matches_passes_both_filters():
+    rng = random.Random(1)
+    assert not any(" " in part for part in license_rules.GATE)
+    for label, keyword, expression, _ in license_rules.rules():
+        for _ in range(30):
+            text = example(rng, _parser.parse(expression))
+            assert re.fullmatch(expression, text)
+            assert any(k in text for k in keyword.split("|")) and any(part in text for part in license_rules.GATE), (label, text)
