@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, compression_lm, decontaminate, language_id, license_rules, line_dedup, repeated_spans, simhash, token_store, vector_forest
+from tessera.llm import byte_bpe, compression_lm, decontaminate, language_id, license_rules, line_dedup, repeated_spans, shards, simhash, token_store, vector_forest
 from tessera.session import new_run_dir
+from tessera.sources.snapshot import materialize
 from tessera.sources.tables import read_table
 
 
@@ -95,3 +96,18 @@ def long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_spans.without_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", F.aggregate(removed, F.lit(0).cast("long"), lambda n, r: n + r[1] - r[0]).alias("n_removed"),
         F.size(removed).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 16 and its slot there in one reproducible shuffle of all ``documents``.
+
+    ``size`` is the text's bytes and one more; ``law`` says that the shards'
+    row counts differ by one at most.  Another number of shards deals all
+    rows anew, so there is no ``grown_shard``.
+    """
+    text = F.coalesce("text", F.lit(""))
+    digests = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    # The digests are stored because numbering them reads them twice.
+    placed = shards.shuffle_into_shards(materialize(digests, "text-digests"), ["doc_id", "text_crc32", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
