@@ -46,6 +46,9 @@ from tessera.sources.snapshot import (bucketed_snapshot, completed_rounds, mater
 # so many that it is worth a task.
 BUCKET_ARCS, LEAST_BUCKET_ARCS = 500_000, 20_000
 
+# Rounds of a vertex program that run as one job where its rules allow that.
+ROUNDS_AT_ONCE = 6
+
 # Saved per-round state: a vertex, its label, and whether the label changed.
 STATE_SCHEMA = "id BIGINT, label BIGINT, changed BOOLEAN"
 
@@ -126,7 +129,7 @@ class PreparedArcs:
     """Arcs bucketed by (src, piece) in a catalog table, plus the split vertices."""
 
     arcs: DataFrame        # src, dst, piece (and target_piece where targets are split)
-    hot: DataFrame         # id, pieces   (sources split into several pieces)
+    hot: DataFrame | None           # id, pieces   (sources split into several pieces; None: no such source)
     hot_targets: DataFrame | None   # the same for targets
     partitions: int
     table: str
@@ -148,14 +151,17 @@ def _buckets(spark: SparkSession, arcs: int) -> int:
     return max(1, math.ceil(arcs / BUCKET_ARCS), min(_shuffle_partitions(spark), arcs // LEAST_BUCKET_ARCS))
 
 
-def _split_vertices(degrees: DataFrame, most: int) -> DataFrame:
-    """(id, pieces) of the vertices with more than ``most`` arcs, from (id, n)."""
+def _split_vertices(degrees: DataFrame, most: int) -> DataFrame | None:
+    """(id, pieces) of the vertices with more than ``most`` arcs, from (id, n); None if there are none."""
     hot = degrees.where(F.col("n") > most).select("id", F.ceil(F.col("n") / F.lit(most)).cast("int").alias("pieces"))
-    return broadcast_if_small(materialize(hot, "split-vertices"))
+    hot = materialize(hot, "split-vertices")
+    return None if hot.isEmpty() else broadcast_if_small(hot)
 
 
-def _with_piece(arcs: DataFrame, end: str, other: str, hot: DataFrame, name: str) -> DataFrame:
+def _with_piece(arcs: DataFrame, end: str, other: str, hot: DataFrame | None, name: str) -> DataFrame:
     """Arcs with the piece of their ``end`` vertex that they belong to, told by a hash of the ``other`` end."""
+    if hot is None:
+        return arcs.withColumn(name, F.lit(0))
     piece = F.pmod(F.xxhash64(other), F.coalesce("pieces", F.lit(1))).cast("int").alias(name)
     return arcs.join(hot.withColumnRenamed("id", end), end, "left").select(*arcs.columns, piece)
 
@@ -196,8 +202,10 @@ def prepare_arcs(arcs: DataFrame, hot_degree: int | None = None,
     return PreparedArcs(spark.table(table), hot, hot_targets, p, table, path)
 
 
-def _copies_per_piece(vertices: DataFrame, hot: DataFrame) -> DataFrame:
+def _copies_per_piece(vertices: DataFrame, hot: DataFrame | None) -> DataFrame:
     """The rows of ``vertices`` with a ``piece``: one copy for each piece of a split vertex."""
+    if hot is None:
+        return vertices.withColumn("piece", F.lit(0))
     piece = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)).alias("piece")
     return vertices.join(hot, "id", "left").select(*vertices.columns, piece)
 
@@ -370,8 +378,8 @@ def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule,
     A round looks only at arcs with an end whose value changed in the last
     one.  It ends after ``max_rounds`` rounds (default: no limit) or when no
     value changes.  With ``target_values=False`` the rule doesn't read the
-    target's value: it then sees NULL, only changed sources send, and a join
-    is saved.
+    target's value: it then sees NULL, only changed sources send, and several
+    rounds run as one job (see :func:`_rounds_at_once`).
 
     Arcs are stored once, bucketed by source; vertices with very many arcs
     in or out are split, so that neither join gathers a hub's arcs in one
@@ -379,36 +387,65 @@ def pregel(vertices: DataFrame, arcs: DataFrame, send: SendRule,
     """
     spark = vertices.sparkSession
     work, fs = new_run_dir(spark, "pregel"), HadoopFS(spark)
-    value, message = F.col("value"), F.col("message")
+    value = F.col("value")
     first = value if initial is None else update(value, initial)
     state = snapshot_state(vertices.select("id", first.alias("value"), F.lit(True).alias("changed")), work, 0)
-    prepared = prepare_arcs(arcs, hot_degree, split_targets=target_values)
+    if target_values:
+        prepared, step, together = prepare_arcs(arcs, hot_degree, split_targets=True), _round, 1
+    else:
+        own = state.select(F.col("id").alias("src"), F.lit(None).cast("bigint").alias("dst"))
+        prepared, step, together = prepare_arcs(arcs.select("src", "dst").union(own), hot_degree), _rounds_at_once, ROUNDS_AT_ONCE
     rnd, changes = 0, 1
     try:
         while changes and (max_rounds is None or rnd < max_rounds):
-            rnd += 1
-            if target_values:
-                ends = _copies_per_piece(state, prepared.hot_targets).toDF("dst", "dst_value", "dst_changed", "target_piece")
-                sent = (_from_sources(state, prepared).join(ends, ["dst", "target_piece"])
-                        .where(F.col("changed") | F.col("dst_changed")))
-            else:
-                sent = _from_sources(state.where("changed"), prepared).withColumn("dst_value", F.lit(None))
-            branches = send(F.col("src"), F.col("dst"), value, F.col("dst_value"))
-            merged = (emit_when(sent, branches, "message", keep=(F.col("dst").alias("id"),))
-                      .groupBy("id").agg(merge(message).alias("message")))
-            after = F.when(message.isNotNull(), update(value, message)).otherwise(value)
+            before, rnd = rnd, rnd + together if max_rounds is None else min(rnd + together, max_rounds)
             seen = Observation()
-            stepped = (state.join(merged, "id", "left")
-                       .select("id", after.alias("value"), (~after.eqNullSafe(value)).alias("changed"))
-                       .observe(seen, F.count_if("changed").alias("changes")))
+            stepped = step(state, prepared, send, merge, update, rnd - before).observe(seen, F.count_if("changed").alias("changes"))
             state = snapshot_state(stepped, work, rnd)
             changes = seen.get["changes"]
-            fs.delete_own(round_path(work, rnd - 1))  # written above by this call
+            fs.delete_own(round_path(work, before))  # written above by this call
     finally:
         prepared.release()
     return state.select("id", "value")
 
 
+def _stepped(old: Column, message: Column, update: Callable[[Column, Column], Column]) -> tuple[Column, Column]:
+    """A vertex's ``value`` after a round, and whether it ``changed``."""
+    after = F.when(message.isNotNull(), update(old, message)).otherwise(old)
+    return after.alias("value"), (~after.eqNullSafe(old)).alias("changed")
+
+
+def _round(state: DataFrame, prepared: PreparedArcs, send: SendRule, merge, update, rounds: int = 1) -> DataFrame:
+    """One round in which the send rule sees the values of both ends."""
+    ends = _copies_per_piece(state, prepared.hot_targets).toDF("dst", "dst_value", "dst_changed", "target_piece")
+    sent = (_from_sources(state, prepared).join(ends, ["dst", "target_piece"])
+            .where(F.col("changed") | F.col("dst_changed")))
+    branches = send(F.col("src"), F.col("dst"), F.col("value"), F.col("dst_value"))
+    merged = (emit_when(sent, branches, "message", keep=(F.col("dst").alias("id"),))
+              .groupBy("id").agg(merge(F.col("message")).alias("message")))
+    return state.join(merged, "id", "left").select("id", *_stepped(F.col("value"), F.col("message"), update))
+
+
+def _rounds_at_once(state: DataFrame, prepared: PreparedArcs, send: SendRule, merge, update, rounds: int) -> DataFrame:
+    """Several rounds in one job, for send rules that only see the source's value.
+
+    The arcs hold one without target for each vertex, over which it hands its
+    value to itself.  So one join and one aggregate make a round, and each
+    reads the last round's state once: the rounds follow each other without
+    being stored.  Rounds after the last change alter nothing.
+    """
+    for _ in range(rounds):
+        sent = _from_sources(state, prepared)
+        dst, value, branches = F.col("dst"), F.col("value"), send(F.col("src"), F.col("dst"), F.col("value"), F.lit(None))
+        own = [(dst.isNull(), F.struct(value.alias("old"), F.lit(None).alias("message")))]
+        news = [(F.col("changed") & condition, F.struct(F.lit(None).alias("old"), message.alias("message"))) for condition, message in branches]
+        rows = emit_when(sent, own + news, "sent", keep=(F.coalesce(dst, "src").alias("id"), dst.isNull().alias("own")))
+        state = (rows.groupBy("id").agg(F.first(F.when(F.col("own"), F.struct("sent.old")), True).alias("kept"),
+                                        merge(F.col("sent.message")).alias("message"))
+                 .where(F.col("kept").isNotNull()).select("id", *_stepped(F.col("kept.old"), F.col("message"), update)))
+    return state
+
+
 def hop_distances(vertices: DataFrame, arcs: DataFrame, source: int) -> DataFrame:
     """(id, hops): fewest arcs on a path from ``source``, NULL where there is none."""
     out = pregel(vertices.select("id", F.lit(None).cast("bigint").alias("value")), arcs,
