@@ -222,6 +222,11 @@ def _from_sources(vertices: DataFrame, prepared: PreparedArcs) -> DataFrame:
     return copies.join(prepared.arcs, ["src", "piece"])
 
 
+def values_at_targets(values: DataFrame, prepared: PreparedArcs) -> DataFrame:
+    """(id, value): for every arc, its target and the value of its source."""
+    return _from_sources(values.select("id", "value"), prepared).select(F.col("dst").alias("id"), "value")
+
+
 def messages_min(labels: DataFrame, prepared: PreparedArcs) -> DataFrame:
     """(id, msg): per target, the least label among sending sources."""
     sent = _from_sources(labels.select("id", "label"), prepared)

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Largest row count of a join side that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest size and row count of a join side that may be broadcast to every executor.
+BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT = 64 * 2**20, 2_000_000
 
 
 def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
@@ -125,21 +126,31 @@ def emit_when(df: DataFrame, branches: Sequence[tuple[Column, Column]], name: st
     return df.where(any_true).select(*keep, value.alias(name))
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; otherwise leave it as is.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and about how many bytes they take in memory: eight for each column and the length of texts and nested values."""
+    long = [F.octet_length(F.col(f"`{f.name}`") if isinstance(f.dataType, (StringType, BinaryType)) else F.to_json(F.struct(F.col(f"`{f.name}`"))))
+            for f in df.schema if isinstance(f.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))]
+    width = sum((F.coalesce(c, F.lit(0)) for c in long), F.lit(8 * (len(df.columns) + 1)))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows, size or 0
 
-    The count is one cheap job over the small side.  Past the limit the
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bytes_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it; otherwise leave it as is.
+
+    That is one cheap job over the small side.  Past either limit the
     planner falls back to a shuffled join, where adaptive execution splits
     skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    rows, size = measured_size(df)
+    return F.broadcast(df) if rows <= limit and size <= bytes_limit else df
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
               how: str = "inner", broadcast_right: bool = True) -> DataFrame:
     """Inner (by default) equi-join keeping duplicates on both sides.
 
-    The right side is broadcast when its counted size is under the limit:
+    The right side is broadcast when its measured size is under the limits:
     the large side is then never shuffled, and a hot key on it costs no
     more than any other.
     """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.encoding import key_value_text, space_text
 from tessera.operators import graph as g
+from tessera.operators import structure
 from tessera.operators.relational import top_n
 from tessera.session import HadoopFS, new_run_dir
 from tessera.sources import adjacency as adjs
@@ -303,3 +304,36 @@ def graph_largest_components(spark: SparkSession, data_dir: str, n: int = 10) ->
              .agg(F.count(F.lit(1)).alias("size")))
     ranked = top_n(sizes, [F.desc("size"), F.asc("label")], n)
     return ranked.select(F.col("rank").cast("int"), "label", "size")
+
+
+# ---------------------------------------------------------- graph structure
+
+def _vertices_and_arcs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All heads and neighbours, and one arc for each neighbour entry; both are read several times."""
+    adj = materialize(parsed(spark, data_dir), "adjacency")
+    return g.all_vertices(adj), g.adjacency_to_edges(adj)
+
+
+def graph_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices that reach each other along the arcs, labelled with the least id among them."""
+    return structure.strong_components(*_vertices_and_arcs(spark, data_dir))
+
+
+def graph_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many triangles of linked vertices each vertex is part of: how tightly knit its neighbourhood is."""
+    return structure.triangle_counts(*_vertices_and_arcs(spark, data_dir))
+
+
+def graph_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core number of every vertex: high in the graph's dense centre, low at its fringe."""
+    return structure.core_numbers(*_vertices_and_arcs(spark, data_dir))
+
+
+def graph_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest links that hold every component together; a link costs as much as it is repeated."""
+    return structure.spanning_forest(_vertices_and_arcs(spark, data_dir)[1])
+
+
+def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, label): communities found by raising the modularity."""
+    return structure.communities(*_vertices_and_arcs(spark, data_dir))

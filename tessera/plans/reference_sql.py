@@ -172,6 +172,29 @@ SELECT file_name, count(*) AS lines,
                 max(CASE WHEN b_out THEN blue END)) AS highest
 FROM flagged WHERE r_out OR g_out OR b_out GROUP BY file_name"""
 
+PIXEL_CALIBRATION_IN_FORCE = """
+WITH cal AS (
+  SELECT line_no, line, loaded_at FROM pixel_lines WHERE file_name = 'capture/shared/calibration_panorama.csv'
+  QUALIFY row_number() OVER (PARTITION BY loaded_at ORDER BY line_no DESC, line DESC NULLS LAST) = 1
+)
+SELECT p.file_name, p.line_no, p.line, p.captured_at, c.line_no AS calibration_line_no, c.line AS calibration_line, c.loaded_at AS calibrated_at
+FROM pixel_lines p ASOF LEFT JOIN cal c ON p.captured_at >= c.loaded_at
+WHERE p.file_name <> 'capture/shared/calibration_panorama.csv'"""
+
+OVERLAPPING_FILE_DELIVERIES = """
+WITH p AS (SELECT file_name AS n, min(loaded_at) AS s, max(loaded_at) AS e FROM pixel_lines GROUP BY file_name)
+SELECT a.n AS file_a, b.n AS file_b, greatest(a.s, b.s) AS overlap_start, least(a.e, b.e) AS overlap_end
+FROM p a JOIN p b ON a.n < b.n AND a.s <= b.e AND b.s <= a.e"""
+
+PIXEL_DELIVERY_SESSIONS = """
+WITH marked AS (
+  SELECT file_name, loaded_at,
+         coalesce(loaded_at - lag(loaded_at) OVER (PARTITION BY file_name ORDER BY loaded_at) > INTERVAL 30 MINUTE, false) AS new FROM pixel_lines
+), numbered AS (
+  SELECT file_name, loaded_at, count_if(new) OVER (PARTITION BY file_name ORDER BY loaded_at) AS session FROM marked
+)
+SELECT file_name, min(loaded_at) AS started, max(loaded_at) AS ended, count(*) AS rows FROM numbered GROUP BY file_name, session"""
+
 PIXEL_QUARANTINE = f"""WITH {_LENIENT}
 SELECT file_name, line_no, line, loaded_at FROM lenient
 WHERE NOT (line IS NOT NULL AND red IS NOT NULL AND green IS NOT NULL AND blue IS NOT NULL)"""
@@ -353,6 +376,13 @@ FROM cc JOIN l5 ON l5.id = cc.id GROUP BY cc.label"""
 
 # --- matrices ----------------------------------------------------------------
 
+GRAPH_TRIANGLE_COUNTS = f"""WITH {_ADJ},
+links AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM arcs WHERE src <> dst),
+found AS (SELECT x.a, x.b, y.b AS c FROM links x JOIN links y ON x.b = y.a JOIN links z ON z.a = x.a AND z.b = y.b),
+corners AS (SELECT unnest([a, b, c]) AS id FROM found),
+vertices AS (SELECT id FROM heads UNION SELECT dst FROM arcs)
+SELECT v.id, count(c.id) AS triangles FROM vertices v LEFT JOIN corners c USING (id) GROUP BY v.id"""
+
 SCAN_MATRIX_CELLS = "SELECT matrix, i, j, v FROM matrix_cells WHERE v IS NOT NULL"
 
 MATRIX_MULTIPLY = f"""WITH {_M_CELLS}, {_N_CELLS}

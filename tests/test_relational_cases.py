@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
+from tessera.operators import relational as rel
 from tessera.operators.relational import top_n_per_group
 from tessera.plans import staff
 from tests.tables import write_tables
@@ -75,15 +78,12 @@ def test_average_skips_nulls_and_keeps_nan(spark, tmp_path):
 
 
 def test_top_n_per_group_breaks_ties(spark):
-    from pyspark.sql import functions as F
     df = spark.createDataFrame([(1, 5, 10), (1, 3, 10), (1, 4, 7), (2, 1, 1)], "g INT, k INT, c INT")
     got = sorted(tuple(r) for r in top_n_per_group(df, ["g"], [F.desc("c"), F.asc("k")], 2).collect())
     assert got == [(1, 3, 10, 1), (1, 5, 10, 2), (2, 1, 1, 1)]
 
 
 def test_group_helpers(spark):
-    from pyspark.sql import functions as F
-    from tessera.operators import relational as rel
     df = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 5.0), (None, 1.0)], "k INT, v DOUBLE")
     assert sorted(map(tuple, rel.group_count(df, ["k"]).collect()), key=repr) == sorted(
         [(1, 2), (2, 1), (None, 1)], key=repr)
@@ -95,7 +95,6 @@ def test_group_helpers(spark):
 
 
 def test_union_by_position_and_nesting(spark):
-    from tessera.operators import relational as rel
     a = spark.createDataFrame([(1, 10)], "r INT, red BIGINT")
     b = spark.createDataFrame([(2, 20)], "g INT, green BIGINT")
     u = rel.union_all(a, b)
@@ -107,3 +106,14 @@ def test_union_by_position_and_nesting(spark):
     flat = sorted(map(tuple, rel.flatten_bag(bags).collect()), key=repr)
     assert flat == sorted([(1, "x", "a"), (1, "y", "b"), (2, "z", None)], key=repr)
     assert rel.sort_rows(u, ["red"]).collect()[0]["red"] == 10
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    hinted = lambda df, **limits: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(rel.broadcast_if_small(wide))
+    assert not hinted(rel.broadcast_if_small(wide, bytes_limit=90_000))
+    assert not hinted(rel.broadcast_if_small(wide, limit=99))
+    rows, size = rel.measured_size(wide.select("id", F.array("text", "text").alias("texts")))
+    assert rows == 100 and size > 200_000
+    assert rel.measured_size(wide.limit(0)) == (0, 0)
