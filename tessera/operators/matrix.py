@@ -16,7 +16,10 @@ final shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +95,45 @@ def matrix_multiply(m: DataFrame, n: DataFrame, piece_rows: int | None = None) -
     return prod.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
+#: Rows and columns of a tile.
+TILE_SIDE = 256
+
+
+def matrix_multiply_tiled(m: DataFrame, n: DataFrame, side: int = TILE_SIDE, piece_rows: int | None = None) -> DataFrame:
+    """The same cells as :func:`matrix_multiply`, for matrices that are dense in places.
+
+    Both matrices are cut into square tiles, one row each, and two tiles that
+    meet are multiplied as a whole.  Products are so summed over a tile's
+    side before they are shuffled: a dense pair sends one cell on where the
+    cell-by-cell product sends ``side``.
+    """
+    def tiles(cells: DataFrame, row: str, col: str, name: str) -> DataFrame:
+        within = F.struct(F.pmod("i", F.lit(side)).cast("int").alias("i"), F.pmod("j", F.lit(side)).cast("int").alias("j"), "v")
+        return (combine_repeats(cells).groupBy(F.floor(F.col("i") / side).alias(row), F.floor(F.col("j") / side).alias(col))
+                .agg(F.collect_list(within).alias(name)))
+
+    def dense(tile: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        i, j, v = (tile.values.field(f).to_numpy() for f in ("i", "j", "v"))
+        values, there = np.zeros((side, side)), np.zeros((side, side))
+        values[i, j], there[i, j] = v, 1
+        return values, there
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, col, a, b in zip(*(batch.column(c) for c in ("i", "j", "a", "b"))):
+                (x, x_there), (y, y_there) = dense(a), dense(b)
+                i, j = np.nonzero(x_there @ y_there)  # a sum of zeros is a cell, a place that no pair reaches isn't
+                if np.isfinite(x).all() and np.isfinite(y).all():
+                    v = (x @ y)[i, j]
+                else:  # a missing cell times infinity is still missing
+                    v = np.array([np.dot(x[r][both], y[:, c][both]) for r, c in zip(i, j) for both in [(x_there[r] * y_there[:, c]) > 0]])
+                yield pa.RecordBatch.from_pydict({"i": i + row.as_py() * side, "j": j + col.as_py() * side, "v": v})
+
+    b = materialize(tiles(n, "k", "j", "b"), "product-right")
+    pairs = _pair_on_shared_index(tiles(m, "i", "k", "a"), b, piece_rows)
+    return pairs.select("i", "j", "a", "b").mapInArrow(multiply, "i BIGINT, j BIGINT, v DOUBLE").groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
 def matrix_add(m: DataFrame, n: DataFrame, how: str = "outer") -> DataFrame:
     """Cell-by-cell sum of two matrices, as (i, j, v).
 

@@ -23,7 +23,7 @@ from tessera.session import HadoopFS, new_run_dir
 from tessera.sources import adjacency as adjs
 from tessera.sources.snapshot import read_snapshot
 from tessera.sources.tables import adjacency_lines
-from tessera.sources.text import read_key_value, require_new, write_lines
+from tessera.sources.text import read_key_value, read_lines, require_new, write_lines
 from tessera.sources.snapshot import materialize
 
 ROUNDS = 5
@@ -162,7 +162,7 @@ def _set_malformed_aside(parsed_lines: DataFrame, qdir: str) -> None:
     spark = parsed_lines.sparkSession
     if HadoopFS(spark).exists(f"{qdir}/_SUCCESS"):
         return
-    malformed = parsed_lines.where(~F.col("valid")).select("file_name", "line_no", "line")
+    malformed = parsed_lines.where(~F.col("valid")).drop("nums", "valid")
     if HadoopFS(spark).exists(qdir):  # a stop while it was written leaves a part, or nothing
         malformed = malformed.exceptAll(spark.read.schema(malformed.schema).parquet(qdir))
     malformed.write.mode("append").parquet(qdir)
@@ -178,11 +178,15 @@ def _sizes_to_text(sizes: DataFrame, out: str) -> DataFrame:
 def _sizes_job(spark: SparkSession, data_dir: str, policy: str, rounds: int,
                state_dir: str | None, quarantine_dir: str | None) -> tuple[DataFrame, DataFrame]:
     run = state_dir or new_run_dir(spark, f"graph-{policy}")
-    qdir = quarantine_dir or f"{run}-quarantine"
+    lines = adjacency_lines(spark, data_dir).select("file_name", "line_no", "line")
+    return _sizes_of(lines, policy, rounds, run, quarantine_dir or f"{run}-quarantine")
+
+
+def _sizes_of(lines: DataFrame, policy: str, rounds: int, run: str, qdir: str) -> tuple[DataFrame, DataFrame]:
+    """Labels and group sizes of adjacency lines; rounds are saved under ``run``, malformed lines under ``qdir``."""
     # Lines are parsed once: the quarantine and the parsed graph both come
     # from this persisted parse.
-    parsed_lines = adjs.parse_adjacency(adjacency_lines(spark, data_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    parsed_lines = adjs.parse_adjacency(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _set_malformed_aside(parsed_lines, qdir)
         adj = adjs.adjacency_from_parsed(parsed_lines)
@@ -210,6 +214,20 @@ def graph_sizes_adopt_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _sizes_to_text(sizes, out)
 
 
+def sizes_of_text_folder(spark: SparkSession, input_dir: str, state_dir: str, out_dir: str,
+                         policy: str = g.ADOPT, rounds: int = ROUNDS) -> DataFrame:
+    """Group sizes of the graph in a folder of text files, under any of the three vertex policies.
+
+    Every round's labels are saved under ``state_dir``, so a stopped run goes
+    on after its last one; lines that can't be read go to
+    ``<state_dir>-quarantine`` with the file they stand in.  ``out_dir`` must
+    be new and gets one ``label<TAB>size`` line for each group, in label order.
+    """
+    require_new(spark, out_dir)
+    _, sizes = _sizes_of(read_lines(spark, input_dir), policy, rounds, state_dir, f"{state_dir}-quarantine")
+    return _sizes_to_text(sizes, out_dir)
+
+
 def _next_attempt(spark: SparkSession, base: str) -> str:
     """``base/attempt=<n>`` with n one past the highest existing attempt."""
     seen = [int(d.split("=", 1)[1]) for d in HadoopFS(spark).list_dirs(base)
@@ -274,7 +292,7 @@ def graph_components_converged_job(spark: SparkSession, data_dir: str, out_dir:
     """
     out = out_dir or new_run_dir(spark, "component-sizes")
     require_new(spark, out, out + "-quarantine")
-    lines = adjs.parse_adjacency(adjacency_lines(spark, data_dir))
+    lines = adjs.parse_adjacency(adjacency_lines(spark, data_dir).select("file_name", "line_no", "line"))
     _set_malformed_aside(lines, out + "-quarantine")
     adj = adjs.adjacency_from_parsed(lines)
     return _sizes_to_text(g.component_sizes(g.connected_components(g.all_vertices(adj), g.adjacency_to_edges(adj))), out)

@@ -3,7 +3,7 @@
 Each constant is an independent, plain-SQL statement of one query's result
 over the raw tables registered as views under their own names
 (``pixel_lines``, ``adjacency_lines``, ``matrix_cells``, ``xy_readings``,
-``staff``, ``depts``).  The test suite runs them in DuckDB and compares the
+``staff``, ``depts``, ``matrix_shapes``).  The test suite runs them in DuckDB and compares the
 rows with the Spark queries, so the parsing rules and the graph rounds are
 written out here a second time, independently of the Spark code.
 """
@@ -403,6 +403,17 @@ SELECT a.i, a.j, a.v + b.v AS v FROM a JOIN b ON a.i = b.i AND a.j = b.j"""
 MATRIX_PARTIAL_PRODUCTS = f"""WITH {_M_CELLS}, {_N_CELLS}
 SELECT mc.i, mc.j AS k, nc.j, mc.v * nc.v AS v FROM mc JOIN nc ON mc.j = nc.i"""
 
+MATRIX_SHAPE_CHECK = """
+WITH s AS (SELECT matrix, max(last_i) AS i, max(last_j) AS j FROM matrix_shapes GROUP BY matrix),
+one AS (SELECT (SELECT i FROM s WHERE matrix = 'M') AS mi, (SELECT j FROM s WHERE matrix = 'M') AS mj,
+               (SELECT i FROM s WHERE matrix = 'N') AS ni, (SELECT j FROM s WHERE matrix = 'N') AS nj,
+               (SELECT i FROM s WHERE matrix = 'P') AS pi, (SELECT j FROM s WHERE matrix = 'P') AS pj),
+stray AS (SELECT c.matrix FROM matrix_cells c LEFT JOIN s USING (matrix)
+          WHERE c.i < 0 OR c.j < 0 OR coalesce(c.i > s.i, false) OR coalesce(c.j > s.j, false))
+SELECT 'M*N' AS operation, mj = ni AS fits, (SELECT count(*) FROM stray WHERE matrix IN ('M', 'N')) AS stray_cells FROM one
+UNION ALL SELECT 'M+P', CASE WHEN mi + mj + pi + pj IS NOT NULL THEN mi = pi AND mj = pj END, (SELECT count(*) FROM stray WHERE matrix IN ('M', 'P')) FROM one
+UNION ALL SELECT 'M+Nt', CASE WHEN mi + mj + ni + nj IS NOT NULL THEN mi = nj AND mj = ni END, (SELECT count(*) FROM stray WHERE matrix IN ('M', 'N')) FROM one"""
+
 MATRIX_TRANSPOSE = "SELECT j AS i, i AS j, v FROM matrix_cells WHERE matrix = 'N'"
 
 MATRIX_ROW_SUMS = "SELECT matrix, i, sum(v) AS total FROM matrix_cells WHERE v IS NOT NULL GROUP BY matrix, i"

@@ -15,9 +15,10 @@ from tessera.operators.relational import (broadcast_if_small, distinct_rows, equ
                                           flatten_bag, group_average, group_to_bag)
 from tessera.session import new_run_dir
 from tessera.sources.delimited import typed_fields
+from tessera.sources.snapshot import materialize
 from tessera.sources.tables import depts, staff, xy_readings
 from tessera.sources.tagged import scan_tagged
-from tessera.sources.text import read_lines, require_new, write_lines
+from tessera.sources.text import read_key_value, read_lines, require_new, write_key_value, write_lines
 
 # A department's bag is split into parts of about this many staff before
 # flattening, so that a very large department never becomes one row.
@@ -38,6 +39,20 @@ def xy_average_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return result
 
 
+def average_text_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
+    """Average y per x of all ``x,y`` lines in a folder of text files, written to the new folder ``out_dir`` as ``x<TAB>avg_y`` lines.
+
+    Lines without a 32-bit integer and a number go to
+    ``<out_dir>-quarantine`` with the file they stand in.
+    """
+    require_new(spark, out_dir, out_dir + "-quarantine")
+    readings = typed_fields(read_lines(spark, input_dir), "x INT, y DOUBLE", keep=("file_name", "line"))
+    readings.where("NOT valid").select("file_name", "line").write.parquet(out_dir + "-quarantine")
+    average = group_average(readings.where("valid"), ["x"], "y", "avg_y")
+    write_key_value(average, F.col("x"), F.col("avg_y"), out_dir)
+    return read_key_value(spark, out_dir, "int", "double").select(F.col("k1").alias("x"), F.col("value").alias("avg_y"))
+
+
 def staff_dept_join_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every (staff, department) pair sharing a non-NULL dno.
 
@@ -90,7 +105,7 @@ def staff_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (staff(spark, data_dir).where(F.col("dno").isNotNull())
               .groupBy("dno").agg(F.count(F.lit(1)).alias("headcount")))
     d = depts(spark, data_dir).select("dname", "dno")
-    return (d.join(broadcast_if_small(counts), "dno", "left")
+    return (d.join(broadcast_if_small(materialize(counts, "headcounts")), "dno", "left")
             .select("dname", "dno", F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount")))
 
 

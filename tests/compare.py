@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("pixel_lines", "adjacency_lines", "matrix_cells", "xy_readings", "staff", "depts")
+TABLES = ("pixel_lines", "adjacency_lines", "matrix_cells", "xy_readings", "staff", "depts", "matrix_shapes")
 
 
 def duck(data_dir: str):

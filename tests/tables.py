@@ -11,6 +11,7 @@ SCHEMAS = {
     "pixel_lines": "file_name STRING, line_no BIGINT, line STRING, captured_at TIMESTAMP, loaded_at TIMESTAMP",
     "adjacency_lines": "file_name STRING, line_no BIGINT, line STRING",
     "matrix_cells": "matrix STRING, i BIGINT, j BIGINT, v DOUBLE",
+    "matrix_shapes": "matrix STRING, last_i BIGINT, last_j BIGINT",
     "xy_readings": "x INT, y DOUBLE",
     "staff": "ename STRING, dno INT, address STRING",
     "depts": "dname STRING, dno INT",
