@@ -133,41 +133,37 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def encode_column(spark: SparkSession, text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Ids of each text as ARRAY<INT>; a null text gives an empty array.
-
-    ``rank_file`` is the content of a file of base64 tokens and their ranks;
-    it must hold every single byte.
-    """
-    shared = spark.sparkContext.broadcast(rank_file)  # a vocabulary file, under a MB or so
+def _in_slices(docs: DataFrame, rank_file: bytes, pattern: str, id_col: str, text_col: str, decode: bool) -> DataFrame:
+    """Ids of every text and, on demand, the bytes they stand for; a few texts at a time, so that a task never holds a whole batch's."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)  # a vocabulary file, under a MB or so
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ByteBpe.of(shared.value, pattern)
-        return texts.map(lambda t: np.array(codec.encode(t), np.int32))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
+                ids = [np.array(codec.encode(t.as_py()), np.int32) for t in rows.column("text")]
+                out = {"doc_id": rows.column("doc_id"), "ids": pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))}
+                if decode:
+                    out["decoded"] = pa.array([codec.decode(x.tolist()) for x in ids], pa.binary())
+                yield pa.RecordBatch.from_pydict(out)
 
-    # Else a plan may work it out again for each use of the column.
-    return encoded.asNondeterministic()(F.coalesce(text, F.lit("")))
+    return id_and_text(docs, id_col, text_col).mapInArrow(convert, "doc_id BIGINT, ids ARRAY<INT>" + (", decoded BINARY" if decode else ""))
 
 
-def encode_and_decode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded`` (the bytes that these ids stand for) of every row, in one pass.
+def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``ids`` of every row.
 
-    Texts are taken a few at a time, so that a task never holds the ids of a
-    whole batch.  A null text counts as empty.
+    ``rank_file`` is the content of a file of base64 tokens and their ranks;
+    it must hold every single byte.  A null text counts as empty and gives no
+    ids; repeated rows are all returned, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(rank_file)  # a vocabulary file, under a MB or so
+    return _in_slices(docs, rank_file, pattern, id_col, text_col, decode=False)
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe.of(shared.value, pattern)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                ids = [codec.encode(t.as_py()) for t in rows.column("text")]
-                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.array(x, np.int32) for x in ids]))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, pa.array(map(codec.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(convert, "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY")
+def encode_and_decode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of :func:`encode` with ``decoded``, the bytes that the ids stand for, in one pass."""
+    return _in_slices(docs, rank_file, pattern, id_col, text_col, decode=True)
 
 
 def decode_column(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:

@@ -146,7 +146,13 @@ def _likelihood(weights: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def in_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", label_col: str = "lang") -> DataFrame:
-    """``docs`` without those whose text is in none of the languages that the table's labels name; all columns stay."""
-    found = identify(docs, train(docs, text_col, label_col), F.col(id_col), F.col(text_col), F.col(host_col), F.col(label_col))
-    gone = materialize(found.where("language IS NULL AND id IS NOT NULL").select(F.col("id").alias(id_col)).distinct(), "other-language")
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """``docs`` without those whose text is in none of the languages that the table's labels name; all columns stay.
+
+    Each row is judged by its own text, whether its id is null or another's as
+    well.  Where no row has a label all stay.
+    """
+    model = train(docs, text_col, label_col)
+    if not model.languages:
+        return docs
+    found = identify(docs, model, F.struct("*"), F.col(text_col), F.col(host_col), F.col(label_col))
+    return found.where("language IS NOT NULL").select("id.*")

@@ -89,9 +89,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "
     """
     rows = materialize(id_and_text(docs, id_col, text_col).select(
         "doc_id", fingerprint_column(F.col("text"), words).alias("fingerprint")), "simhash")
-    prints = materialize(rows.where("doc_id IS NOT NULL").groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("id")), "simhash")
-    joined = connected_components(prints.select("id"), links(prints).select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    labels = prints.join(joined, "id").select(F.col("fp").alias("fingerprint"), F.col("label").alias("component_id"))
+    prints = materialize(rows.groupBy(F.col("fingerprint").alias("id")).agg(F.min("doc_id").alias("least")), "simhash")
+    arcs = links(prints.select("id", F.col("id").alias("fp"))).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    joined = materialize(prints.join(connected_components(prints.select("id"), arcs), "id"), "simhash")
+    least = joined.groupBy("label").agg(F.min("least").alias("component_id"))
+    labels = joined.join(least, "label").select(F.col("id").alias("fingerprint"), "component_id")
     return rows.join(materialize(labels, "simhash"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 

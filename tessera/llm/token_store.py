@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -41,6 +42,9 @@ PACK_BYTES = 1 << 22
 #: Distinct words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 600_000
 
+#: Letters for which Python's tables and the library's can be of different age: all beyond Cyrillic.
+NEWER_SCRIPTS = re.compile("[\u0530-\U0010ffff]")
+
 #: Parts words that are encoded together.
 MARK = "\x01"
 
@@ -65,6 +69,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         if [x["type"] for x in (json.loads(vocabulary)["normalizer"] or {}).get("normalizers", [])] != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("the vocabulary must compose letters, ignore the kind of blank and put letters in lower case")
+        self.normalizer = self.tokenizer.normalizer
         self.tokenizer.normalizer = normalizers.Sequence([])  # done for whole texts below
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() < 1 << 16 else 4
@@ -80,9 +85,12 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned integers of ``width`` bytes."""
-        text = unicodedata.normalize("NFC", text)
-        # A sigma's lower case would depend on its place in the word.
-        text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
+        if NEWER_SCRIPTS.search(text):
+            text = self.normalizer.normalize_str(text)
+        else:  # the same, and faster
+            text = unicodedata.normalize("NFC", text)
+            # A sigma's lower case would depend on its place in the word.
+            text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
         if new:

@@ -42,3 +42,13 @@ def test_a_document_is_judged_alike_by_models_of_any_size(spark):
         model = language_id.train(spark.createDataFrame([(text * size, "en")], "text STRING, lang STRING"))
         got = {r["id"]: r["language"] for r in language_id.identify(page, model, F.col("id"), F.col("text"), none, none).collect()}
         assert got == {1: "en", 2: None}, size
+
+
+def test_rows_are_judged_by_themselves_whatever_their_ids(spark):
+    good, bad = "plain words in the only known language " * 5, "\u0416\u0424\u0429" * 200
+    docs = table(spark, [good] * 20 + [good, bad, bad, good]).withColumn("lang", F.when(F.col("doc_id") < 20, "en"))
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 22, F.least("doc_id", F.lit(20))))  # 20 twice, then nulls
+    for name in ("host", "seen", "id", "language"):
+        docs = docs.withColumn(name, F.lit("mine"))
+    left = language_id.in_known_language(docs)
+    assert left.columns == docs.columns and [r["text"] for r in left.collect()] == [good] * 22

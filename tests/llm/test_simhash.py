@@ -56,3 +56,11 @@ def test_one_row_stays_of_equal_and_of_null_ids(spark):
     kept = simhash.keep_one_of_each(docs.where("doc_id < 2").unionByName(docs.where("doc_id = 0")).unionByName(unnamed).unionByName(unnamed))
     assert sorted((r["doc_id"] is None, r["text"]) for r in kept.collect()) == [
         (False, "a b c d"), (False, "quite another text"), (True, "a third text of its own")]
+
+
+def test_fingerprints_without_ids_link_others(spark, monkeypatch):
+    prints = {"a": 0b0, "b": 0b11, "c": 0b1111}  # a and c only meet over b, whose row has no id
+    monkeypatch.setattr(simhash, "fingerprint_column", lambda text, words: F.create_map(*(F.lit(x) for kv in prints.items() for x in kv))[text].cast("long"))
+    docs = spark.createDataFrame([(7, "a"), (None, "b"), (3, "c")], "doc_id BIGINT, text STRING")
+    assert {r["component_id"] for r in simhash.near_duplicates(docs).collect()} == {3}
+    assert [r["component_id"] for r in simhash.near_duplicates(docs.where("doc_id IS NULL")).collect()] == [None]

@@ -31,7 +31,8 @@ def test_merges_match_tiktoken(ranks):
 
 def test_ids_decode_to_the_text(spark, ranks):
     docs = table(spark, ODD)
-    ids = docs.select("text", byte_bpe.encode_column(spark, F.col("text"), ranks).alias("ids"))
+    ids = byte_bpe.encode(docs, ranks).join(docs.select("doc_id", "text"), "doc_id")
+    assert ids.count() == len(ODD) and byte_bpe.encode(docs.limit(0), ranks).count() == 0
     for r in ids.select("text", byte_bpe.decode_column(spark, F.col("ids"), ranks).alias("back")).collect():
         assert bytes(r["back"]) == (r["text"] or "").encode()
 
@@ -79,3 +80,16 @@ def test_few_rows_train_the_dictionary_whatever_their_ids(spark):
     assert 500 < token_store.dictionary_sample(unnamed, 20_000).count() < 1500
     alike = unnamed.withColumn("text", F.lit("x"))
     assert token_store.dictionary_sample(alike, 1).count() == 2 * token_store.DICTIONARY_DOCUMENTS
+
+
+def test_every_letter_gets_the_library_s_ids():
+    from tokenizers import Tokenizer
+
+    vocabulary = tokenizer_file("word_bpe_49k.json").decode()
+    encoder, plain = token_store.WordEncoder.of(vocabulary), Tokenizer.from_str(vocabulary)
+    plain.encode_special_tokens = True
+    letters = [c for c in map(chr, range(1, 0x20000)) if not "\ud800" <= c <= "\udfff"]
+    texts = ["a" + " a".join(letters[i:i + 64]) for i in range(0, len(letters), 64)]
+    wrong = [t for t, known in zip(texts, plain.encode_batch_fast(texts, add_special_tokens=False))
+             if np.frombuffer(encoder.encode(t), f"<u{encoder.width}").tolist() != known.ids]
+    assert wrong == []
