@@ -21,6 +21,7 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -64,7 +65,7 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         if [x["type"] for x in (json.loads(vocabulary)["normalizer"] or {}).get("normalizers", [])] != ["NFC", "Replace", "Lowercase"]:
@@ -74,6 +75,8 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() < 1 << 16 else 4
         (self.mark,) = self._ids(MARK)
+        self.model, self.byte_letters = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.raw = [i.to_bytes(self.width, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -85,7 +88,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned integers of ``width`` bytes."""
-        if NEWER_SCRIPTS.search(text):
+        familiar = not NEWER_SCRIPTS.search(text)
+        if not familiar:
             text = self.normalizer.normalize_str(text)
         else:  # the same, and faster
             text = unicodedata.normalize("NFC", text)
@@ -96,29 +100,42 @@ class WordEncoder:
         if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known, new = {}, set(words)
-            self._learn(new)
+            self._learn(new, familiar)
         return b"".join(map(self.known.__getitem__, words))
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``, which go to the library together, parted by a control character.
+    def _learn(self, words: set[str], familiar: bool) -> None:
+        """Remember the ids of ``words``.
 
-        That character, between blanks, is always one id that no other text
-        has.  A word with a comma or full stop is the word and that sign.
+        Letters and the signs after them are encoded apart.  Where all letters
+        are ``familiar`` to every Unicode version, a word of letters alone is
+        one piece, so the library's model takes it as it is.  The other words
+        go to the whole library together, parted by a control character that,
+        between blanks, is always one id that no other text has.
         """
         known = self.known
-        ending = [w for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()]
-        plain = list({*words.difference(ending), *(w[:-1] for w in ending if w[:-1] not in known), ",", "."})
+        ending = [(w, stem, w[len(stem):]) for w in words if (stem := w.rstrip(punctuation)) != w and stem.isalpha()]
+        plain = words.difference([w for w, _, _ in ending])
+        plain.update(part for _, *parts in ending for part in parts if part not in known)
+        if familiar:
+            letters = [w for w in plain if w.isalpha()]
+            known.update([(w, self._piece(w)) for w in letters])
+            plain.difference_update(letters)
         odd = [w for w in plain if MARK in w]
-        if odd:
-            plain = [w for w in plain if MARK not in w]
-            known.update((w, np.array(self._ids(w), f"<u{self.width}").tobytes()) for w in odd)
+        known.update((w, np.array(self._ids(w), f"<u{self.width}").tobytes()) for w in odd)
+        plain = list(plain.difference(odd))
         for i in range(0, len(plain), 1000):
             part = plain[i:i + 1000]
             ids = np.array(self._ids(f" {MARK} ".join(part)), f"<u{self.width}")
             cuts = (np.flatnonzero(ids == self.mark) * self.width).tolist()
             raw = ids.tobytes()
             known.update(zip(part, (raw[a:b] for a, b in zip([0, *(c + self.width for c in cuts)], [*cuts, len(raw)]))))
-        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in ending])
+        known.update([(w, known[stem] + known[signs]) for w, stem, signs in ending])
+
+    def _piece(self, word: str) -> bytes:
+        """The ids of a word that the library would not split."""
+        if not word.isascii():
+            ((word, _),) = self.byte_letters.pre_tokenize_str(word)
+        return b"".join([self.raw[token.id] for token in self.model.tokenize(word)])
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
