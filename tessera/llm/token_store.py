@@ -41,7 +41,7 @@ DICTIONARY_BYTES = 65536
 PACK_BYTES = 1 << 22
 
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 #: Letters for which Python's tables and the library's can be of different age: all beyond Cyrillic.
 NEWER_SCRIPTS = re.compile("[\u0530-\U0010ffff]")
@@ -183,19 +183,23 @@ def write_token_store(docs: DataFrame, vocabulary: str, path: str, end_id: int,
     steps = [i / shards for i in range(1, shards)]
     bounds = (rows.select(F.percentile_approx("doc_id", steps, 10_000)).first()[0] if steps and n_rows else None) or []
 
-    @F.pandas_udf("shard INT, n_tokens BIGINT, frame BINARY")
-    def encoded(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of(shared.value)
         prepared = zstandard.ZstdCompressionDict(dictionary)
         prepared.precompute_compress(level=1)  # else each of the small frames pays for it
         squeeze = zstandard.ZstdCompressor(dict_data=prepared)
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
-        counts, frames = [], []
-        for text in texts:
-            got = encoder.encode(text) + end
-            counts.append(len(got) // encoder.width)
-            frames.append(squeeze.compress(got))
-        return pd.DataFrame({"shard": np.searchsorted(bounds, ids.to_numpy(), "right"), "n_tokens": counts, "frame": frames})
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):  # so that a task never holds a whole batch's ids
+                part, counts, frames = batch.slice(at, 256), [], []
+                for text in part.column("text"):
+                    got = encoder.encode(text.as_py()) + end
+                    counts.append(len(got) // encoder.width)
+                    frames.append(squeeze.compress(got))
+                ids = part.column("doc_id")
+                found = np.searchsorted(bounds, ids.fill_null(-(1 << 63)).to_numpy(), "right")
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "shard": pa.array(found, pa.int32()),
+                                                  "n_tokens": pa.array(counts, pa.int64()), "frame": pa.array(frames, pa.binary())})
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before, ids, counts, frames, size = None, 0, [], [], [], 0
@@ -224,8 +228,7 @@ def write_token_store(docs: DataFrame, vocabulary: str, path: str, end_id: int,
         if ids:
             yield closed()
 
-    lowest = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    (rows.select("doc_id", encoded(lowest, "text").alias("e")).select("doc_id", "e.*")
+    (rows.mapInArrow(encoded, "doc_id BIGINT, shard INT, n_tokens BIGINT, frame BINARY")
      .repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "n_tokens", "frame")
      .mapInArrow(packs, PACK_SCHEMA).write.parquet(f"{path}/packs"))
     stored = spark.read.schema(PACK_SCHEMA).parquet(f"{path}/packs")
