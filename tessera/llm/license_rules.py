@@ -57,14 +57,17 @@ FAMILIES = [
     ("bsd", "bsd", "bsd(?: style)? licen[cs]e", None, []),
 ]
 
-#: Ways to state a license, the surest first, and how sure each is.
+#: Names that people, schools or programs have too.
+SHARED_NAMES = {"mit", "isc", "zlib", "openssl", "postgresql"}
+
+#: Ways to state a license, the surest first; how sure each is; and whether it speaks of licenses only, so that a shared name will do.
 STATEMENTS = [
-    ("spdx license identifier {}", 1.0),
-    ("(?:licen[cs]ed|released|distributed|available|published|provided|covered|made available) under(?: the)?(?: terms of)?(?: the| an?)? {}(?: licen[cs]e)?", 1.0),
-    ("subject to(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?", 0.9),
-    ("licen[cs]e(?: is|:)? {}", 0.8),
-    ("under(?: the)?(?: terms of)?(?: the| an?)? {}(?: licen[cs]e)?", 0.8),
-    ("{} licen[cs]e", 0.7),
+    ("spdx license identifier {}", 1.0, True),
+    ("(?:licen[cs]ed|released|distributed|published) under(?: the)?(?: terms of)?(?: the| an?)? {}(?: licen[cs]e)?", 1.0, True),
+    ("subject to(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?", 0.9, False),
+    ("licen[cs]e(?: is|:)? {}", 0.8, True),
+    ("under(?: the)?(?: terms of)?(?: the| an?)? {}(?: licen[cs]e)?", 0.8, False),
+    ("{} licen[cs]e", 0.7, True),
 ]
 
 #: Statements that name no license of the list: label, keyword, expression, how sure.
@@ -114,7 +117,9 @@ def _versions(alone: bool) -> list[tuple[str, str, str]]:
 def rules() -> list[tuple[str, str, str, float]]:
     """Label, keywords, expression and certainty of every rule, the surest way of stating first."""
     bare = [(label, keyword, full or name) for label, keyword, name, full, _ in FAMILIES]
-    named = [(label, keyword, form.format(name), sure) for form, sure in STATEMENTS for label, keyword, name in LICENSES + _versions(False) + bare]
+    full = [(label, keyword, f"{name} licen[cs]e" if label in SHARED_NAMES else name) for label, keyword, name in LICENSES]
+    names = {True: LICENSES + _versions(False) + bare, False: full + _versions(True) + bare}
+    named = [(label, keyword, form.format(name), sure) for form, sure, clear in STATEMENTS for label, keyword, name in names[clear]]
     return [(*text, 1.0) for text in TEXTS] + named + [(*name, 0.7) for name in _versions(True) + bare] + OTHERS
 
 

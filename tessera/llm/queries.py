@@ -63,14 +63,15 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every row of ``documents`` (``doc_id``) and of every web page of ``pages`` (``page_id``).
 
     Texts are judged by models of the labelled documents.  A document's
-    source stands for its host, its label for what the markup declares.
+    source stands for its host.  Its label is no evidence, since the models
+    learn from it.
     """
     docs, html = read_table(spark, data_dir, "documents"), F.col("html")
     model = language_id.train(docs)
     text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[a-z]+;", " ")
     pages = language_id.identify(read_table(spark, data_dir, "pages"), model, F.col("page_id"), text,
                                  F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1), F.regexp_extract(html, r"(?i)<html[^>]*\blang=[\"']?([a-zA-Z-]+)", 1))
-    found = language_id.identify(docs, model, *map(F.col, ("doc_id", "text", "source", "lang")))
+    found = language_id.identify(docs, model, *map(F.col, ("doc_id", "text", "source")), F.lit(None).cast("string"))
     return found.withColumnRenamed("id", "doc_id").unionByName(pages.withColumnRenamed("id", "page_id"), allowMissingColumns=True)
 
 

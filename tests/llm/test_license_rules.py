@@ -54,6 +54,12 @@ SENTENCES = {
     "Licensed under the LGPLv2.1": "lgpl-2.1",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
     "The server runs under Apache and Python.": "",
+    "The research was done under MIT professor Smith.": "",
+    "The module is available under Python 2.": "",
+    "It runs under Apache 2 and is subject to OpenSSL updates.": "",
+    "The module is available under the Python license 2.": "python-2",
+    "It was released under MIT.": "mit",
+    "Use is subject to the MIT license.": "mit",
 }
 
 
