@@ -42,6 +42,13 @@ def test_links_find_every_pair_within_two_bits(spark):
     assert sorted(got) == want and want
 
 
+def test_the_index_is_never_broadcast(spark):
+    found = simhash.links(spark.range(5000).select("id", F.xxhash64("id").alias("fp")))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     docs = table(spark, ["a b c d", "A b c d", "quite another text", None, ""])
     kept = simhash.keep_one_of_each(docs)
