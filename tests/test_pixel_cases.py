@@ -201,3 +201,12 @@ def test_latest_delivery_merge_is_idempotent(spark, data_root, tmp_path):
     first = sorted(once.collect())
     again = pixels.upsert_latest(spark, name, pixel_lines(spark, d), str(tmp_path / "latest"))
     assert sorted(again.collect()) == first
+
+
+def test_load_audit_deals_lines_before_it_counts_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pixels, "AUDITED_ROWS", 10)
+    d = write_tables(spark, str(tmp_path / "t"), pixel_lines=pixel_rows(["1,2,3"] * 40 + ["1,x,3"] * 5))
+    audit = pixels.pixel_load_audit(spark, d)
+    assert [(r["rows"], r["valid_rows"], r["distinct_lines"]) for r in audit.collect()] == [(45, 40, 45)]
+    below = audit._jdf.queryExecution().sparkPlan().toString().rsplit("Exchange hashpartitioning(file_name", 1)
+    assert len(below) == 2 and "5), REPARTITION_BY_NUM" in below[1] and "Aggregate" not in below[1]
