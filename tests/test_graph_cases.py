@@ -120,6 +120,18 @@ def test_hop_distances_match_a_breadth_first_search(spark, tmp_path):
     assert (from_chain[211], from_chain[200], from_chain[210], from_chain[5]) == (0, 2, 12, None)
 
 
+def test_page_ranks_of_a_hub_take_no_more_rounds(spark, monkeypatch):
+    rounds, step, n = [], g._next_scores, 50_000
+    monkeypatch.setattr(g, "_next_scores", lambda *a: rounds.append(1) or step(*a))
+    arcs = spark.range(2, n).selectExpr("id AS src", "1L AS dst").union(spark.createDataFrame([(1, 2)], "src BIGINT, dst BIGINT"))
+    ranks = dict(map(tuple, g.page_ranks(spark.range(1, n), arcs).where("id < 4").collect()))
+    # Scores: 1 for all but the hub and vertex 2, which hand 0.85 of theirs to each other.
+    hub = (1 + 0.85 * (n - 3) + 0.85) / (1 - 0.85 ** 2)
+    total = hub + (1 + 0.85 * hub) + n - 3
+    assert ranks == pytest.approx({1: hub / total, 2: (1 + 0.85 * hub) / total, 3: 1 / total}, rel=0.01)
+    assert len(rounds) < 50
+
+
 def test_page_ranks_are_within_one_percent(spark, tmp_path):
     # Vertex 4 has no neighbours, 5 links to itself, and one arc is repeated.
     lines = ["1,2,3", "1,2", "2,3", "3,1,4", "5,5,1", "6,1", "7,1", "8"]
