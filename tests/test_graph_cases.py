@@ -120,6 +120,18 @@ def test_hop_distances_match_a_breadth_first_search(spark, tmp_path):
     assert (from_chain[211], from_chain[200], from_chain[210], from_chain[5]) == (0, 2, 12, None)
 
 
+def test_few_changed_vertices_move_alone(spark, monkeypatch):
+    # A chain that takes many rounds, with a branch that joins it late and vertices out of reach.
+    arcs = [(i, i + 1) for i in range(1, 21)] + [(3, 100), (100, 101), (101, 16)]
+    hops = {i: i - 1 if i < 16 else i - 11 for i in range(1, 22)} | {100: 3, 101: 4} | dict.fromkeys(range(200, 260))
+    alone, few = [], g._round_of_few
+    monkeypatch.setattr(g, "MANY_VERTICES", 1)
+    monkeypatch.setattr(g, "_round_of_few", lambda *a: alone.append(1) or few(*a))
+    vertices = spark.createDataFrame([(v,) for v in hops], "id BIGINT")
+    assert dict(map(tuple, g.hop_distances(vertices, spark.createDataFrame(arcs, "src BIGINT, dst BIGINT"), 1).collect())) == hops
+    assert alone
+
+
 def test_page_ranks_of_a_hub_take_no_more_rounds(spark, monkeypatch):
     rounds, step, n = [], g._next_scores, 50_000
     monkeypatch.setattr(g, "_next_scores", lambda *a: rounds.append(1) or step(*a))
