@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
+from tessera.operators.relational import broadcast_if_small
 from tessera.sources.snapshot import materialize
 
 #: Rounds of core numbers that run as one job.
 ROUNDS_AT_ONCE = 5
+#: From so many vertices on, only those whose neighbours' values fell are looked at, once such a job lowers the sum of
+#: all values by less than one part in FEW.
+MANY_VERTICES, FEW = 1_000_000, 50
 
 
 def links(arcs: DataFrame) -> DataFrame:
@@ -133,7 +137,9 @@ def core_numbers(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     the greatest h so that h of its neighbours have at least h, which ends at
     the core numbers (Lu et al., "The H-index of a network node", 2016).
     Values only ever fall, so their sum tells when they have settled.
-    Neighbours are counted by value, so a hub's are never gathered.
+    Neighbours are counted by value, so a hub's are never gathered.  In a
+    large graph the last values settle slowly, along chains: then only the
+    vertices that this can concern are looked at (see :func:`_settled`).
     """
     both = materialize(_both_ways(links(arcs), "low", "high"), "links-both-ways")
     values = both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("value"))
@@ -143,8 +149,11 @@ def core_numbers(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
         while total != last:
             last = total
             seen = Observation()
-            values = materialize(values.observe(seen, F.sum("value").alias("total")), "core-bounds")
+            values = materialize(values.observe(seen, F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")), "core-bounds")
             total = seen.get["total"]
+            if last is not None and seen.get["n"] >= MANY_VERTICES and 0 < (last - total) * FEW < total:
+                values = _settled(values, prepared)
+                break
             for _ in range(ROUNDS_AT_ONCE if total != last else 0):
                 values = _h_indexes(g.values_at_targets(values, prepared))
     finally:
@@ -152,6 +161,31 @@ def core_numbers(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     return vertices.select("id").distinct().join(values, "id", "left").select("id", F.coalesce("value", F.lit(0)).cast("long").alias("core"))
 
 
+def _settled(values: DataFrame, prepared: g.PreparedArcs) -> DataFrame:
+    """The (id, value) that rounds of :func:`_h_indexes` end at, for values of which few still fall.
+
+    A vertex's value can only fall if a neighbour's fell from at least that
+    value to below it.  Such vertices are found from the neighbours that fell in
+    the last round, and only theirs are counted anew.
+    """
+    lower = _h_indexes(g.values_at_targets(values, prepared)).withColumnRenamed("value", "lower")
+    values = values.join(lower, "id").select("id", F.col("lower").alias("value"), F.col("value").alias("old"))
+    while True:
+        seen = Observation()
+        values = materialize(values.observe(seen, F.count_if(F.col("value") < F.col("old")).alias("fallen")), "core-bounds")
+        if not seen.get["fallen"]:
+            return values.select("id", "value")
+        fallen = values.where("value < old").select("id", F.struct("value", "old").alias("value"))
+        told = (g.values_at_targets(fallen, prepared).groupBy("id")
+                .agg(F.min("value.value").alias("least"), F.max("value.old").alias("most")))
+        told = broadcast_if_small(materialize(told, "fallen-neighbours"))
+        asked = materialize(values.join(told, "id").where("least < value AND most >= value").select("id"), "vertices-to-count")
+        around = broadcast_if_small(materialize(g.arcs_from(asked, prepared), "links-to-count"))
+        lower = _h_indexes(around.join(values.select(F.col("id").alias("dst"), "value"), "dst").select(F.col("src").alias("id"), "value"))
+        lower = broadcast_if_small(materialize(lower.withColumnRenamed("value", "lower"), "counted-vertices"))
+        values = values.join(lower, "id", "left").select("id", F.coalesce("lower", "value").alias("value"), F.col("value").alias("old"))
+
+
 def _h_indexes(received: DataFrame) -> DataFrame:
     """(id, value): the greatest h with at least h values of h or more, from (id, value) rows."""
     counted = received.groupBy("id", "value").agg(F.count(F.lit(1)).alias("n"))

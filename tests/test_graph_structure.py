@@ -64,7 +64,11 @@ def test_triangle_counts(spark):
     assert dict(map(tuple, structure.triangle_counts(*frames(spark, vertices, arcs)).collect())) == want
 
 
-def test_core_numbers(spark):
+@pytest.mark.parametrize("many", [None, 1])
+def test_core_numbers(spark, monkeypatch, many):
+    if many:  # from the second job on, only vertices whose neighbours' values fell are looked at
+        monkeypatch.setattr(structure, "MANY_VERTICES", many)
+        monkeypatch.setattr(structure, "FEW", 1)
     vertices, arcs = graph(3)
     near, want = neighbours(arcs), {}
     left, k = set(vertices), 0
