@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators import structure
@@ -80,6 +81,19 @@ def test_core_numbers(spark, monkeypatch, many):
     assert dict(map(tuple, structure.core_numbers(*frames(spark, vertices, arcs)).collect())) == want
 
 
+@pytest.mark.parametrize("hot_degree", [None, 3])
+def test_rounds_read_arcs_in_place(spark, hot_degree):
+    arcs = [(i, (i + k) % 40) for i in range(40) for k in range(1, 3 + 3 * (i == 0))]
+    prepared = g.prepare_arcs(frames(spark, [1], arcs)[1], hot_degree or 10, partitions=4)
+    try:
+        assert (prepared.hot is None) == (hot_degree is None)
+        got = g.values_at_targets(spark.range(40).select("id", F.col("id").alias("value")), prepared)
+        assert "Bucketed: true" in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, got.collect())) == sorted((b, a) for a, b in arcs)
+    finally:
+        prepared.release()
+
+
 def test_spanning_forest(spark):
     _, arcs = graph(4)
     weights = Counter((min(a), max(a)) for a in arcs if a[0] != a[1])
